@@ -37,6 +37,7 @@ class PrepResult:
     features: DataFrame
     audit: DataFrame
     path: str
+    stats: dict | None = None
 
 
 # ---------------------------------------------------------------- stars
@@ -72,7 +73,7 @@ def prep_stars(spark: SparkSession, stars_path: str, out_path: str) -> PrepResul
     scaled = standardize_with(feats.where(kept), STAR_FEATURES, row, keep=("source_id",))
     write_parquet(pack(scaled, STAR_FEATURES, keep=("source_id",)), out_path)
     written = read_written(spark, out_path)
-    return PrepResult(written, _audit(spark, "stars", row["__input"], row["__n"]), out_path)
+    return PrepResult(written, _audit(spark, "stars", row["__input"], row["__n"]), out_path, row)
 
 
 # ---------------------------------------------------------------- trips
@@ -143,7 +144,7 @@ def prep_trips(spark: SparkSession, trip_paths: Sequence[str], zones_path: str,
     scaled = standardize_with(kept, TRIP_FEATURES, row, keep=("trip_id",))
     write_parquet(pack(scaled, TRIP_FEATURES, keep=("trip_id",)), out_path)
     written = read_written(spark, out_path)
-    return PrepResult(written, _audit(spark, "trips", row["__input"], row["__n"]), out_path)
+    return PrepResult(written, _audit(spark, "trips", row["__input"], row["__n"]), out_path, row)
 
 
 # ---------------------------------------------------------------- embeddings
