@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,3 +172,52 @@ def clean_embeddings(spark: SparkSession, path: str, column: str, dim: int, out_
 def _audit(spark: SparkSession, dataset: str, n_in: int, n_kept: int) -> DataFrame:
     return spark.createDataFrame([(dataset, int(n_in), int(n_kept), int(n_in) - int(n_kept))],
                                  "dataset string, input_rows bigint, kept_rows bigint, dropped_rows bigint")
+
+
+# ---------------------------------------------------------------- monthly, resumable
+
+def _done_months(spark: SparkSession, out_root: str) -> list[str]:
+    """Months whose folder already exists below ``out_root`` (a partition
+    folder appears only when its write commits)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(out_root)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    done = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("source_file="):
+            done.append(unquote(name[len("source_file="):]))
+    return done
+
+
+def monthly_trip_prep(spark: SparkSession, trip_paths: Sequence[str], zones_path: str, out_root: str,
+                      standardize: bool = True) -> DataFrame:
+    """Prepare trips into one folder per source file, redoing only months
+    whose folder is missing, so a stopped run can resume.
+
+    The statistics come from all months together (one aggregate pass), so
+    resumed and single runs write equal features. Months are written with
+    dynamic partition overwrite: each month's folder is replaced whole at
+    commit, and a rerun skips months already present. Returns one row per
+    source_file: source_file, input_rows, kept_rows (kept counted on the
+    written folders)."""
+    trips = read_all_trips(spark, trip_paths, extra=("source_file",))
+    zones, n_zones = zone_points(spark, zones_path)
+    every = trip_feature_rows(trips, zones, n_zones, keep=("trip_id", "source_file"), how="left")
+    row = every.agg(*profile_exprs(TRIP_FEATURES, where=F.col("_kept"))).first().asDict()
+    counts = every.groupBy("source_file").agg(F.count(F.lit(1)).alias("input_rows"))
+    done = _done_months(spark, out_root)
+    todo = trips.where(~F.col("source_file").isin(done)) if done else trips
+    kept = trip_feature_rows(todo, zones, n_zones, keep=("trip_id", "source_file"), how="inner")
+    cols = standardize_with(kept, TRIP_FEATURES, row, keep=("trip_id", "source_file")) if standardize else kept
+    packed = pack(cols, TRIP_FEATURES, keep=("trip_id", "source_file"))
+    packed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy") \
+        .partitionBy("source_file").parquet(out_root)
+    written = spark.read.option("basePath", out_root).schema("trip_id bigint, features array<double>, source_file string") \
+        .parquet(out_root)
+    kept_counts = written.groupBy("source_file").agg(F.count(F.lit(1)).alias("kept_rows"))
+    return counts.join(kept_counts, "source_file", "left").select(
+        "source_file", "input_rows", F.coalesce("kept_rows", F.lit(0)).cast("bigint").alias("kept_rows"))

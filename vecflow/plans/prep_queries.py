@@ -420,3 +420,19 @@ select 'news', count(*), count(*) filter (where {_vec_ok_sql(256)}),
 union all
 select 'images', count(*), count(*) filter (where {_vec_ok_sql(512)}),
        count(*) - count(*) filter (where {_vec_ok_sql(512)}) from image_embeddings"""
+
+
+def monthly_trip_prep(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips prepared month by month into one folder per source file; input
+    and kept rows per month. A rerun with the same output skips done months."""
+    return prep.monthly_trip_prep(spark, _trip_paths(folder), table_path(folder, "taxi_zones"),
+                                  run_dir(spark, "monthly_trips"))
+
+
+MONTHLY_TRIP_PREP_SQL = f"""with {_KEPT_TRIPS_SQL.replace('''passenger_count::double passenger_count
+  from trip_records''', '''passenger_count::double passenger_count, source_file
+  from trip_records''').replace('''trip_distance::double, fare_amount::double, passenger_count::double
+  from trip_records_legacy''', '''trip_distance::double, fare_amount::double, passenger_count::double, source_file
+  from trip_records_legacy''')}
+select t.source_file, count(*) input_rows, (select count(*) from kept k where k.source_file = t.source_file) kept_rows
+from trips t group by t.source_file"""
