@@ -1,0 +1,175 @@
+"""Tile-based neighbour counting and DBSCAN for low-dimensional points.
+
+Points go into tiles of side eps / sqrt(d), so two points of one tile lie
+within eps of each other. Every non-empty tile is summarised by its count
+and the bounding box of its points. For a point p and a tile T in reach:
+
+* if the farthest corner of T's box is within eps of p, every point of T
+  is a neighbour of p: T adds its count and no pairs are formed;
+* if the nearest face of T's box is beyond eps, T adds nothing;
+* otherwise the points of T are compared with p one by one.
+
+A tile full of copies of one location, or any crowded tile, is thus counted
+rather than paired, and it joins the core graph through one representative
+core instead of all its core pairs. The box tests use the same arithmetic
+as the point distance, so "the whole tile is within eps" implies that every
+computed point distance is within eps: results equal the pairwise ones.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vecflow.functions.columns import sum_columns
+from vecflow.operators.neighbors import MAX_GRID_DIM, connected_components
+
+NOISE = -1
+
+
+def _sq(c):
+    return c * c
+
+
+def _reach(d: int) -> int:
+    """Tile offsets to probe per axis: points within eps differ by at most
+    sqrt(d) tiles per axis, and floor(sqrt(d)) + 1 exceeds that strictly."""
+    return math.isqrt(d) + 1
+
+
+class TileJoin:
+    """Per-point view of the tiles in reach; built once and reused by the
+    neighbour counts and the clustering."""
+
+    def __init__(self, pts: DataFrame, key: str, coords: Sequence[str], eps: float):
+        d = len(coords)
+        if d > MAX_GRID_DIM:
+            raise ValueError(f"tile join supports up to {MAX_GRID_DIM} dimensions, got {d}")
+        self.d, self.eps = d, float(eps)
+        side = self.eps / math.sqrt(d)
+        r = _reach(d)
+        x = [f"x{k}" for k in range(d)]
+        t = [f"t{k}" for k in range(d)]
+        self.points = pts.select(F.col(key).alias("pid"), *[F.col(c).cast("double").alias(x[k]) for k, c in enumerate(coords)]) \
+            .select("pid", *x, *[F.floor(F.col(x[k]) / F.lit(side)).cast("bigint").alias(t[k]) for k in range(d)]) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        tiles = self.points.groupBy(*t).agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.min(x[k]).alias(f"lo{k}") for k in range(d)], *[F.max(x[k]).alias(f"hi{k}") for k in range(d)])
+        a = tiles.select(*[F.col(t[k]).alias(f"a{k}") for k in range(d)],
+                         *[F.col(f"lo{k}").alias(f"alo{k}") for k in range(d)],
+                         *[F.col(f"hi{k}").alias(f"ahi{k}") for k in range(d)])
+        for k in range(d):
+            # one explode per axis: (2r + 1)^d neighbour tiles from small expressions
+            a = a.withColumn(t[k], F.explode(F.sequence(F.col(f"a{k}") - r, F.col(f"a{k}") + r)))
+        gap = sum_columns([_sq(F.greatest(F.lit(0.0), F.col(f"lo{k}") - F.col(f"ahi{k}"), F.col(f"alo{k}") - F.col(f"hi{k}")))
+                           for k in range(d)])
+        # tile pairs (a, b) whose boxes come within eps: one row per pair of non-empty tiles
+        reach = a.join(tiles, t).where(F.sqrt(gap) <= F.lit(self.eps)) \
+            .select(*[f"a{k}" for k in range(d)], *[F.col(t[k]).alias(f"b{k}") for k in range(d)], F.col("n").alias("bn"),
+                    *[F.col(f"lo{k}").alias(f"blo{k}") for k in range(d)], *[F.col(f"hi{k}").alias(f"bhi{k}") for k in range(d)])
+        near = F.sqrt(sum_columns([_sq(F.greatest(F.lit(0.0), F.col(f"blo{k}") - F.col(x[k]), F.col(x[k]) - F.col(f"bhi{k}")))
+                                   for k in range(d)]))
+        far = F.sqrt(sum_columns([_sq(F.greatest(F.abs(F.col(x[k]) - F.col(f"blo{k}")), F.abs(F.col(x[k]) - F.col(f"bhi{k}"))))
+                                  for k in range(d)]))
+        rows = self.points.join(reach, [F.col(t[k]) == F.col(f"a{k}") for k in range(d)]) \
+            .where(near <= F.lit(self.eps)) \
+            .select("pid", *x, *t, *[f"b{k}" for k in range(d)], "bn", (far <= F.lit(self.eps)).alias("full"))
+        self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        # pairs with the points of partially covered tiles (the point itself included)
+        partial = self.rows.where(~F.col("full")).select("pid", *x, *[f"b{k}" for k in range(d)])
+        q = self.points.select(F.col("pid").alias("qid"), *[F.col(x[k]).alias(f"q{k}") for k in range(d)],
+                               *[F.col(t[k]).alias(f"b{k}") for k in range(d)])
+        dist = F.sqrt(sum_columns([_sq(F.col(x[k]) - F.col(f"q{k}")) for k in range(d)]))
+        self.pairs = partial.join(q, [f"b{k}" for k in range(d)]) \
+            .select(F.col("pid").alias("i"), F.col("qid").alias("j"), dist.alias("distance")) \
+            .where(F.col("distance") <= F.lit(self.eps)).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def counts(self) -> DataFrame:
+        """pid, n_neighbors (the point itself included)."""
+        full = self.rows.where("full").groupBy("pid").agg(F.sum("bn").alias("_f"))
+        part = self.pairs.groupBy(F.col("i").alias("pid")).agg(F.count(F.lit(1)).alias("_p"))
+        return self.points.select("pid").join(full, "pid", "left").join(part, "pid", "left") \
+            .select("pid", (F.coalesce("_f", F.lit(0)) + F.coalesce("_p", F.lit(0))).cast("bigint").alias("n_neighbors"))
+
+    def release(self) -> None:
+        for df in (self.pairs, self.rows, self.points):
+            df.unpersist(blocking=False)
+
+
+def tile_core_points(pts: DataFrame, key: str, coords: Sequence[str], eps: float, min_pts: int) -> DataFrame:
+    """key, n_neighbors, is_core, with neighbours counted by tiles."""
+    tj = TileJoin(pts, key, coords, eps)
+    out = tj.counts().select(F.col("pid").alias(key), "n_neighbors",
+                             (F.col("n_neighbors") >= F.lit(min_pts)).alias("is_core"))
+    return _keep(out, tj)
+
+
+def tile_dbscan(pts: DataFrame, key: str, coords: Sequence[str], eps: float, min_pts: int) -> DataFrame:
+    """Exact DBSCAN (key, cluster; -1 = noise) with tile-level counting.
+
+    Core graph: cores whose own tile is wholly within eps of them form a
+    clique and are linked to the smallest of them (the tile representative);
+    a core wholly covering another tile links to that tile's representative
+    (and directly to any core of that tile outside the clique); cores in
+    partially covered tiles link pair by pair. These links connect exactly
+    the cores that the pairwise core graph connects. A non-core point takes
+    the cluster of its nearest core within eps (ties: smaller core id); it
+    has fewer than minPts neighbours, so only tiles of fewer than minPts
+    points can be wholly within its reach and its candidate list is short."""
+    tj = TileJoin(pts, key, coords, eps)
+    d = tj.d
+    b = [f"b{k}" for k in range(d)]
+    t = [f"t{k}" for k in range(d)]
+    flags = tj.counts().select("pid", (F.col("n_neighbors") >= F.lit(min_pts)).alias("core")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    cores = flags.where("core").select("pid")
+    rows = tj.rows.join(flags, "pid")
+    full_core = rows.where(F.col("full") & F.col("core"))
+    own = sum_columns([(F.col(t[k]) == F.col(b[k])).cast("int") for k in range(d)]) == F.lit(d)
+    hubs = full_core.where(own).select("pid", *b)
+    hub_rep = hubs.groupBy(*b).agg(F.min("pid").alias("rep"))
+    non_hub = rows.where(F.col("core") & own & ~F.col("full")).select(F.col("pid").alias("qid"), *b)
+    # full_core includes the hubs' own tiles, so every hub is linked to its representative
+    edges = full_core.join(hub_rep, b).select(F.col("pid").alias("i"), F.col("rep").alias("j")) \
+        .unionByName(full_core.join(non_hub, b).select(F.col("pid").alias("i"), F.col("qid").alias("j"))) \
+        .unionByName(tj.pairs.join(cores.withColumnRenamed("pid", "i"), "i")
+                     .join(cores.withColumnRenamed("pid", "j"), "j").select("i", "j"))
+    edges = edges.where(F.col("i") != F.col("j"))
+    # kept: every round of the component search reads the edges again
+    sym = edges.unionByName(edges.select(F.col("j").alias("i"), F.col("i").alias("j"))).distinct() \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    comps = connected_components(cores.select(F.col("pid").alias("node")), sym) \
+        .select(F.col("node").alias("cid"), "component")
+    # border points: nearest core among partial pairs and small wholly covered tiles
+    plain = flags.where(~F.col("core")).select("pid")
+    x = [f"x{k}" for k in range(d)]
+    small_full = rows.where(F.col("full") & ~F.col("core") & (F.col("bn") < F.lit(min_pts))).select("pid", *x, *b)
+    q = tj.points.join(cores, "pid").select(F.col("pid").alias("j"), *[F.col(x[k]).alias(f"q{k}") for k in range(d)],
+                                            *[F.col(t[k]).alias(b[k]) for k in range(d)])
+    dist = F.sqrt(sum_columns([_sq(F.col(x[k]) - F.col(f"q{k}")) for k in range(d)]))
+    cand = small_full.join(q, b).select(F.col("pid").alias("i"), "j", dist.alias("distance")) \
+        .unionByName(tj.pairs.join(plain.withColumnRenamed("pid", "i"), "i").select("i", "j", "distance"))
+    border = cand.where(F.col("i") != F.col("j")).join(comps.withColumnRenamed("cid", "j"), "j") \
+        .groupBy("i").agg(F.min(F.struct("distance", "j", "component")).alias("best")) \
+        .select(F.col("i").alias("pid"), F.col("best.component").alias("border_cluster"))
+    out = tj.points.select("pid").join(comps.withColumnRenamed("cid", "pid"), "pid", "left") \
+        .join(border, "pid", "left") \
+        .select(F.col("pid").alias(key),
+                F.coalesce(F.col("component"), F.col("border_cluster"), F.lit(NOISE)).cast("bigint").alias("cluster"))
+    out = _keep(out, tj)
+    sym.unpersist(blocking=False)
+    flags.unpersist(blocking=False)
+    return out
+
+
+def _keep(df: DataFrame, tj: TileJoin) -> DataFrame:
+    """Compute and keep the result, then release the shared intermediates."""
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    tj.release()
+    return out
