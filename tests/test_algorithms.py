@@ -277,3 +277,14 @@ def test_coreset_weights_estimate_n(spark):
     total = core.agg(F.sum("weight")).first()[0]
     assert 100 < core.count() < 320
     assert total == pytest.approx(2000, rel=0.35)
+
+
+def test_pairwise_distances_blocked_equals_broadcast(spark):
+    from vecflow.plans.cluster_queries import pairwise_distances
+    X, _ = _blobs(40, 3, 2, seed=23)
+    pts = _points(spark, X)
+    small = {(r["i"], r["j"]): r["distance"] for r in pairwise_distances(pts, "key").collect()}
+    blocked = {(r["i"], r["j"]): r["distance"] for r in pairwise_distances(pts, "key", max_rows=10).collect()}
+    D = distances(X, X)
+    assert set(small) == set(blocked) == {(i, j) for i in range(len(X)) for j in range(len(X)) if i != j}
+    assert all(abs(blocked[p] - small[p]) < 1e-9 and abs(small[p] - D[p]) < 1e-9 for p in small)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from vecflow.operators import evaluate as ev
 from vecflow.operators.coreset import lightweight_coreset
 from vecflow.operators.kmeans import bisecting_kmeans_ml, kmeans_ml, lloyd
-from vecflow.operators.vectors import broadcast, collect_block, distances, map_batches, nearest_two, stack
+from vecflow.operators.blocks import cross_blocks
+from vecflow.operators.vectors import (MAX_BLOCK_ROWS, broadcast, collect_block, distances, map_batches, nearest_two,
+                                      stack)
 from vecflow.plans import prep
 from vecflow.plans.datasets import image_points, news_points
 from vecflow.session import run_dir
@@ -150,11 +152,26 @@ SWEEP_PAIRED_SAMPLES_SQL = f"with {NEWS_POINTS_SQL} " + " union all ".join(
 
 # ---------------------------------------------------------------- distances and centres
 
-def pairwise_distances(pts: DataFrame, key: str, metric: str = "euclidean") -> DataFrame:
+def pairwise_distances(pts: DataFrame, key: str, metric: str = "euclidean",
+                       max_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """(i, j, distance) for every ordered pair of distinct points. The output
-    is quadratic by definition; the points are broadcast as one bounded block
-    and each task emits the pairs of its own rows."""
-    keys, B = collect_block(pts, key)
+    is quadratic by definition. Up to ``max_rows`` points are broadcast as
+    one block and each task emits the pairs of its own rows; a larger set is
+    met block by block (both sides hashed into bounded blocks), so no task or
+    broadcast grows with it."""
+    schema = "i bigint, j bigint, distance double"
+    try:
+        keys, B = collect_block(pts, key, max_rows=max_rows)
+    except ValueError:
+        def pair_block(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+            D = distances(stack(lp["vec"]), stack(rp["vec"]), metric)
+            ii = np.repeat(lp[key].to_numpy(dtype=np.int64), len(rp))
+            jj = np.tile(rp["ckey"].to_numpy(dtype=np.int64), len(lp))
+            keep = ii != jj
+            return pd.DataFrame({"i": ii[keep], "j": jj[keep], "distance": D.reshape(-1)[keep]})
+
+        right = pts.select(F.col(key).alias("ckey"), "vec")
+        return cross_blocks(pts.select(key, "vec"), right, key, "ckey", pair_block, schema)
     bc = broadcast(pts.sparkSession, (np.asarray(keys, dtype=np.int64), B))
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -165,7 +182,7 @@ def pairwise_distances(pts: DataFrame, key: str, metric: str = "euclidean") -> D
         keep = ii != jj
         return pd.DataFrame({"i": ii[keep], "j": jj[keep], "distance": D.reshape(-1)[keep]})
 
-    return map_batches(pts.select(key, "vec"), fn, "i bigint, j bigint, distance double")
+    return map_batches(pts.select(key, "vec"), fn, schema)
 
 
 def pairwise_distance(spark: SparkSession, folder: str, metric: str = "euclidean") -> DataFrame:
