@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,27 +42,17 @@ def _round_sums(pts: DataFrame, C: np.ndarray, weight: str | None) -> tuple[np.n
                              "s": [sums[j] for j in used]})
 
     part = map_batches(pts.select(*cols), fn, "cluster int, w double, s array<double>")
-    agg = part.groupBy("cluster").agg(F.sum("w").alias("w"),
-                                      F.array(*[F.sum(F.col("s")[i]) for i in range(dim)]).alias("s")) \
-        if dim <= 64 else _long_sum(part, dim)
+    # one vector aggregate per cluster (k rows out), partial sums combined map-side
+    agg = part.groupBy("cluster").agg(F.sum("w").alias("w"), Summarizer.sum(array_to_vector("s")).alias("s"))
     rows = agg.collect()
     S = np.zeros((k, dim))
     W = np.zeros(k)
     for r in rows:
-        S[r["cluster"]] = np.asarray(r["s"], dtype=np.float64)
+        S[r["cluster"]] = r["s"].toArray()
         W[r["cluster"]] = r["w"]
     return S, W
 
 
-def _long_sum(part: DataFrame, dim: int) -> DataFrame:
-    """Sum of array columns per cluster via one exploded, pre-aggregated pass."""
-    long = part.select("cluster", "w", F.posexplode("s").alias("pos", "v"))
-    ws = part.groupBy("cluster").agg(F.sum("w").alias("w"))
-    vs = long.groupBy("cluster", "pos").agg(F.sum("v").alias("v")) \
-        .groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("sv"))
-    return ws.join(vs, "cluster").select("cluster", "w", F.transform("sv", lambda e: e["v"]).alias("s"))
-
-
 def lloyd(pts: DataFrame, key: str, start: np.ndarray, rounds: int, weight: str | None = None,
           metric: str = "euclidean") -> tuple[DataFrame, np.ndarray]:
     """Lloyd k-means from fixed start centres (ids 0..k-1 in row order).
