@@ -78,3 +78,22 @@ def test_reports_stream_restart(spark, small_dir):
     rows_a = sorted(map(tuple, a.collect()), key=repr)
     b = jobs.reports_stream(spark, path, f"{base}/out", f"{base}/ck")
     assert sorted(map(tuple, b.collect()), key=repr) == rows_a
+
+
+def test_sweep_results_do_not_depend_on_parallel_runs(spark, small_dir):
+    from vecflow.plans import experiment_queries as eq
+
+    def rows(df):
+        out = []
+        for r in df.collect():
+            v = None if r["value"] is None else round(r["value"], 9)
+            # an analysis error goes on with the plan, whose ids and names differ between runs
+            err = None if r["error"] is None else r["error"].split("\n")[0]
+            out.append((r["run_id"], r["experiment_name"], r["algorithm"], r["rep"], r["metric"], r["label"], v,
+                        r["status"], err))
+        return sorted(out, key=repr)
+
+    serial = rows(eq.clustering_sweep(spark, small_dir, parallel_runs=1))
+    threaded = rows(eq.clustering_sweep(spark, small_dir, parallel_runs=4))
+    assert serial == threaded
+    assert any(r[7] == "ok" for r in serial)
