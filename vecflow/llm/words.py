@@ -70,6 +70,15 @@ class Words(NamedTuple):
 
     first: np.ndarray
     hashes: np.ndarray
+    #: Where each word starts and ends in the bytes, and the running sums behind the hashes.
+    starts: np.ndarray
+    ends: np.ndarray
+    sums: np.ndarray
+
+    def heads(self, size: int) -> np.ndarray:
+        """A hash of the first ``size`` bytes of every word; a shorter word counts whole."""
+        to = np.minimum(self.ends, self.starts + size)
+        return mix((self.sums[to] - self.sums[self.starts]) * _powers[1][self.starts] ^ np.uint64(size))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +109,8 @@ def split_words(texts: pa.Array, table: np.ndarray) -> Words:
     data, borders = text_bytes(texts)
     n = len(data)
     if not n:
-        return Words(np.zeros(len(borders), dtype=np.int64), np.zeros(0, dtype=np.uint64))
+        none = np.zeros(0, dtype=np.int64)
+        return Words(np.zeros(len(borders), dtype=np.int64), np.zeros(0, dtype=np.uint64), none, none, np.zeros(1, dtype=np.uint64))
     inside = table[data]
     filled = borders[:-1][np.diff(borders) > 0]
     before = np.empty(n, dtype=bool)
@@ -114,7 +124,7 @@ def split_words(texts: pa.Array, table: np.ndarray) -> Words:
     power, inverse = _power_table(n + 1)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_VALUES[data] * power[:n], out=sums[1:])
-    return Words(np.searchsorted(starts, borders), mix((sums[ends] - sums[starts]) * inverse[starts]))
+    return Words(np.searchsorted(starts, borders), mix((sums[ends] - sums[starts]) * inverse[starts]), starts, ends, sums)
 
 
 def join_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
