@@ -8,10 +8,10 @@ signature split into chunks, and the errors allowed in the chunks adding up to
 errors of each chunk. At the similarity threshold itself two documents exceed the
 distance about once in thirty thousand pairs, and ever more rarely above it.
 
-Pairs are not written out within a file of the index. First every member is
-compared with the smallest one, and what the full shingle sets confirm is joined
-into components. Only members of different components are then compared with each
-other, in blocks, so that a group of a million copies costs a million comparisons.
+No pairs are written out. In each file of the index the members are compared with the
+smallest and the largest id, then only members that are not joined yet with each other. This gives groups
+of documents with near signatures. Their texts are brought together, each text once, and
+their full shingle sets decide: as many links are reported as join what belongs together.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ SIMILARITY = 75
 POSITIONS = 64
 CHUNK = 4
 DISTANCE = 30
+#: Signatures of one block of a file, and shingles of one block of documents, about.
 BLOCK = 1024
+BLOCK_SHINGLES = 2_000_000
 
 _FACTORS = w.mix(np.arange(1, POSITIONS + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = w.mix(np.arange(1001, POSITIONS + 1001, dtype=np.uint64))
@@ -105,77 +107,94 @@ def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(near)) for c in ("a", "b")], names=["a", "b"])
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of pairs with both texts, those whose full shingle sets are similar enough."""
-    for batch in batches:
-        for piece in w.pieces(batch, "tb"):
-            sets = []
-            for name in ("ta", "tb"):
-                hashes, borders = w.shingles(w.split_words(piece.column(name), w.SPACED), SHINGLE)
-                sets.append([np.unique(hashes[a:b]) for a, b in itertools.pairwise(borders)])
-            keep = []
-            for x, y in zip(*sets):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both > 0 and 100 * both >= SIMILARITY * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays(
-                [piece.column(c).filter(pa.array(keep, pa.bool_())) for c in ("a", "b")], names=["a", "b"])
-
-
-def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs that the documents' full shingle sets confirm."""
-    def texts(i: str, t: str) -> DataFrame:
-        return docs.select(F.col("doc_id").cast("long").alias(i), F.col("text").cast("string").alias(t)).where(F.col(i).isNotNull())
-
-    return pairs.join(texts("a", "ta"), "a").join(texts("b", "tb"), "b").mapInArrow(_confirm, "a long, b long")
-
-
-def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different components within the distance, from rows sorted by file and block pair."""
-    def near(run: list[pa.RecordBatch]) -> pa.RecordBatch:
-        t = pa.Table.from_batches(run).combine_chunks()
-        ids, parts, side = (t.column(c).to_numpy() for c in ("id", "component", "side"))
-        values = w.text_bytes(t.column("signature").combine_chunks())[0].view(np.uint16).reshape(-1, POSITIONS)
-        rows, columns = np.flatnonzero(side <= 1), np.flatnonzero(side >= 1)
-        found = []
-        for r in rows:
-            others = columns[(parts[columns] != parts[r]) & ((side[columns] == 2) | (ids[columns] > ids[r]))]
-            hits = others[(values[others] != values[r]).sum(axis=1) <= DISTANCE]
-            found.append(np.stack([np.minimum(ids[r], ids[hits]), np.maximum(ids[r], ids[hits])]))
-        a, b = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), dtype=np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-
+def _runs(batches: Iterator[pa.RecordBatch], marks: list[str]) -> Iterator[pa.Table]:
+    """Neighbouring rows with the same marks, also across batches."""
     run: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
-        marks = np.stack([batch.column(c).to_numpy() for c in ("key", "i", "j")])
-        cuts = [0, *(np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1), batch.num_rows]
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(c).to_numpy() for c in marks])
+        cuts = [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1), batch.num_rows]
         for a, b in itertools.pairwise(cuts):
-            if a == b:
-                continue
-            if run and tuple(marks[:, a]) != last:
-                yield near(run)
+            if run and tuple(values[:, a]) != last:
+                yield pa.Table.from_batches(run).combine_chunks()
                 run = []
             run.append(batch.slice(a, b - a))
-            last = tuple(marks[:, a])
+            last = tuple(values[:, a])
     if run:
-        yield near(run)
+        yield pa.Table.from_batches(run).combine_chunks()
 
 
-def _cross_pairs(members: DataFrame, components: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs that share a file of the index but no component yet.
+class Forest:
+    """Joined members of a run: ``root`` names each one's component."""
 
-    A file of n members is cut into blocks of about ``BLOCK``, and each pair of
-    blocks is a run of its own, so one crowded file is spread over many tasks."""
-    labelled = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")) \
-        .where("x < y").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    rows = labelled.join(mixed, "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    def __init__(self, root: np.ndarray):
+        self.root, self.edges = root.copy(), []
+
+    def join(self, one: int, others: np.ndarray) -> None:
+        """Join members to one; a component is joined once, whatever the number of links."""
+        roots, first = np.unique(self.root[others], return_index=True)
+        own = self.root[one]
+        self.edges += [(one, others[k]) for r, k in zip(roots, first) if r != own]
+        self.root[np.isin(self.root, roots)] = own
+
+    def rows(self, ids: np.ndarray) -> pa.RecordBatch:
+        pairs = ids[np.array(self.edges, dtype=np.int64).reshape(-1, 2)]
+        return pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1, initial=np.iinfo(np.int64).max)), pa.array(pairs.max(axis=1, initial=np.iinfo(np.int64).min))], names=["a", "b"])
+
+
+def _sides(rows: DataFrame, key: str, blocks: str) -> DataFrame:
+    """Each row once for every pair of blocks that its own block is in.
+
+    A group of rows is cut into ``blocks`` blocks, and each pair of blocks (i, j) is a run of
+    its own, so that a crowded group is spread over many tasks. ``side`` is 0 in block i, 2 in
+    block j and 1 where a block meets itself."""
+    dealt = rows.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col(blocks) - 1)))
     own, other = F.col("own"), F.col("other")
-    sides = rows.select("key", "id", "component", F.least(own, other).alias("i"), F.greatest(own, other).alias("j"),
-                        F.when(own == other, 1).when(own < other, 0).otherwise(2).alias("side"))
-    return sides.join(classes.select("id", "signature"), "id").repartition("key", "i", "j") \
-        .sortWithinPartitions("key", "i", "j").mapInArrow(_block_pairs, "a long, b long").distinct()
+    return dealt.withColumn("i", F.least(own, other)).withColumn("j", F.greatest(own, other)) \
+        .withColumn("side", F.when(own == other, 1).when(own < other, 0).otherwise(2)).drop("own", "other", blocks)
+
+
+def _join_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that join the components of a file whose signatures are within the distance."""
+    for run in _runs(batches, ["key", "i", "j"]):
+        ids, parts, side = (run.column(c).to_numpy() for c in ("id", "component", "side"))
+        values = w.text_bytes(run.column("signature").combine_chunks())[0].view(np.uint16).reshape(-1, POSITIONS)
+        forest = Forest(parts)
+        for r in np.flatnonzero(side <= 1):
+            others = np.flatnonzero((side >= 1) & (forest.root != forest.root[r]))
+            forest.join(r, others[(values[others] != values[r]).sum(axis=1) <= DISTANCE])
+        yield forest.rows(ids)
+
+
+def _join_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of documents whose full shingle sets are similar enough, as many as join them all.
+
+    Documents that share most with the others go first: they join most of a group of edited
+    copies at once, and what is joined is not compared again."""
+    for run in _runs(batches, ["component", "i", "j"]):
+        side = run.column("side").to_numpy()
+        hashes, borders = w.shingles(w.split_words(run.column("text").combine_chunks(), w.SPACED), SHINGLE)
+        sets = [np.unique(hashes[a:b]) for a, b in itertools.pairwise(borders)]
+        sizes = np.array([len(x) for x in sets])
+        known, index = np.unique(np.concatenate(sets), return_inverse=True)
+        first = np.concatenate([[0], np.cumsum(sizes)])
+        spread = np.add.reduceat(np.bincount(index)[index], first[:-1]) / sizes
+        marked = np.zeros(len(known), dtype=bool)
+        forest = Forest(np.arange(len(sets)))
+        for r in np.argsort(-spread, kind="stable"):
+            if side[r] == 2:
+                continue
+            others = np.flatnonzero((side >= 1) & (forest.root != forest.root[r]) & (100 * np.minimum(sizes, sizes[r]) >= SIMILARITY * np.maximum(sizes, sizes[r])))
+            if len(others):
+                marked[index[first[r]:first[r + 1]]] = True
+                n = sizes[others]
+                starts = np.cumsum(n) - n
+                both = np.add.reduceat(marked[index[np.arange(n.sum()) + np.repeat(first[others] - starts, n)]], starts, dtype=np.int64)
+                marked[index[first[r]:first[r + 1]]] = False
+                forest.join(r, others[100 * both >= SIMILARITY * (sizes[r] + n - both)])
+        yield forest.rows(run.column("id").to_numpy())
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -196,26 +215,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)
     prints = fingerprints(docs).checkpoint()
     classes = prints.where("n_shingles > 0 and doc_id is not null").groupBy("set_key") \
-        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")).checkpoint()
+        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")).checkpoint()
 
     filed = classes.select("id", "signature").mapInArrow(_index_keys, "key long, id long")
-    shared = filed.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last").drop("last")
+    shared = filed.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
     members = filed.join(shared, "key").checkpoint()
 
-    stars = members.where("id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
+    stars = members.where("id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b")) \
+        .unionByName(members.where("id != last").select(F.col("id").alias("a"), F.col("last").alias("b"))).distinct()
     signed = classes.select(F.col("id").alias("a"), F.col("signature").alias("sa"))
-    near = stars.join(signed, "a").join(signed.toDF("b", "sb"), "b").mapInArrow(_near_pairs, "a long, b long")
-    near = near.checkpoint()
-    first = _components(_links(near, docs).checkpoint())
-
-    rest = _cross_pairs(members.select("key", "id"), first, classes).join(near, ["a", "b"], "left_anti")
-    more = _links(rest, docs).checkpoint()
-    label = lambda side: first.select(F.col("id").alias(side), F.col("component").alias(f"c{side}"))
-    merged = _components(more.join(label("a"), "a", "left").join(label("b"), "b", "left")
-                         .select(F.coalesce("ca", "a").alias("a"), F.coalesce("cb", "b").alias("b")))
-    final = classes.select("set_key", "id").join(first, "id", "left").withColumn("middle", F.coalesce("component", "id")).drop("component", "id") \
-        .join(merged.withColumnRenamed("id", "middle"), "middle", "left") \
-        .select("set_key", F.coalesce("component", "middle").alias("group_id"))
+    near = stars.join(signed, "a").join(signed.toDF("b", "sb"), "b").mapInArrow(_near_pairs, "a long, b long").checkpoint()
+    labelled = members.select("key", "id").join(_components(near), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")) \
+        .where("x < y").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    more = _sides(labelled.join(mixed, "key"), "key", "blocks").join(classes.select("id", "signature"), "id").repartition("key", "i", "j") \
+        .sortWithinPartitions("key", "i", "j").mapInArrow(_join_near, "a long, b long")
+    close = _components(near.unionByName(more.distinct().checkpoint()))
+
+    sized = classes.join(close, "id").select("id", "component", "n_shingles")
+    sizes = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).where("id is not null")
+    links = _sides(texts.join(sized.join(sizes, "component").drop("n_shingles"), "id"), "component", "blocks") \
+        .repartition("component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(_join_similar, "a long, b long").checkpoint()
+    final = classes.select("set_key", "id").join(_components(links), "id", "left").select("set_key", F.coalesce("component", "id").alias("group_id"))
     out = prints.join(final, "set_key", "left")
     component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("group_id")), F.when(F.col("n_shingles") == 0, F.col("doc_id")))
     return out.select("doc_id", "n_shingles", component.alias("component_id")) \

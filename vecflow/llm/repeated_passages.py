@@ -95,8 +95,14 @@ def _stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
     return least[start], whole, start, count
 
 
-def _binaries(**columns: np.ndarray) -> dict:
-    return {name: values.tobytes() for name, values in columns.items()}
+def _planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on: the upper bytes of small
+    numbers lie together and shrink to nothing in a compressed shuffle."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _deal(groups: int):
@@ -115,7 +121,8 @@ def _deal(groups: int):
                 group = (gram >> np.uint64(32)) % np.uint64(groups)
                 order = np.argsort(group, kind="stable")
                 cuts = np.searchsorted(group[order], np.arange(groups + 1))
-                rows = [{"group_id": g, **_binaries(gram=gram[o].astype(np.uint32), whole=whole[o], doc=doc[o].astype(np.int64), start=start[o], count=count[o])}
+                columns = {"gram": gram.astype(np.uint32), "whole": whole, "doc": doc.astype(np.int64), "start": start, "count": count}
+                rows = [{"group_id": g, **{name: _planes(values[o]) for name, values in columns.items()}}
                         for g, o in ((g, order[a:b]) for g, (a, b) in enumerate(itertools.pairwise(cuts)) if a < b)]
                 yield pa.RecordBatch.from_pylist(rows, schema=DEALT)
 
@@ -129,7 +136,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is known of each repeated stretch without its text: all of it stands in a
     smaller document (``gram`` null), or it has to be sorted with others of its gram."""
     def judge(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-        read = lambda name, kind: np.concatenate([np.frombuffer(r[name], dtype=kind) for r in rows])
+        read = lambda name, kind: np.concatenate([_from_planes(r[name], kind) for r in rows])
         gram, whole, doc, start, count = (read(*x) for x in (("gram", np.uint32), ("whole", np.uint64), ("doc", np.int64), ("start", np.int64), ("count", np.int64)))
         order = np.lexsort((doc, whole, gram))
         gram, whole, doc, start, count = (x[order] for x in (gram, whole, doc, start, count))
@@ -240,18 +247,24 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     which need not be whole characters). A null text is empty. A row without doc_id neither
     loses bytes nor takes them from others; rows that repeat a doc_id are one document."""
     shared_dir(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    named = texts.where("doc_id is not null and text is not null")
+    every = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    named = every.where("doc_id is not null")
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, -(-size // GROUP_BYTES))
     dealt = named.mapInArrow(_deal(groups), "group_id long, gram binary, whole binary, doc binary, start binary, count binary")
     known = dealt.repartition("group_id").sortWithinPartitions("group_id").mapInArrow(_compare, "doc_id long, start long, count long, gram long").checkpoint()
 
-    unsure = known.where("gram is not null").groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "gram")).alias("stretches"))
-    parts = texts.join(unsure, "doc_id").mapInArrow(_cut_out, "gram long, doc_id long, start long, part binary")
+    # both joins take the same rows under new names, so that Spark shuffles the texts once
+    texts = named.select(F.col("doc_id").alias("id"), F.col("text").alias("body"))
+    back = ["id as doc_id", "body as text", "stretches"]
+    unsure = known.where("gram is not null").groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "count", "gram")).alias("stretches"))
+    parts = texts.join(unsure, "id").selectExpr(*back).mapInArrow(_cut_out, "gram long, doc_id long, start long, part binary")
     found = parts.repartition("gram").sortWithinPartitions("gram").mapInArrow(_sort_stretches, "doc_id long, start long, count long")
-    repeats = known.where("gram is null").drop("gram").unionByName(found).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("stretches"))
-    return texts.join(repeats, "doc_id", "left").mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    repeats = known.where("gram is null").drop("gram").unionByName(found).groupBy(F.col("doc_id").alias("id")) \
+        .agg(F.collect_list(F.struct("start", "count")).alias("stretches"))
+    unnamed = every.where("doc_id is null").withColumn("stretches", F.lit(None).cast("array<struct<start: long, count: long>>"))
+    return texts.join(repeats, "id", "left").selectExpr(*back).unionByName(unnamed).mapInArrow(
+        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
