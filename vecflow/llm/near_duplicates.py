@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecflow.llm import words as w
-from vecflow.operators.neighbors import connected_components
+from vecflow.llm.components import components
 from vecflow.session import shared_dir
 
 SHINGLE = 5
@@ -197,12 +197,6 @@ def _join_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield forest.rows(run.column("id").to_numpy())
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """id and smallest id of its component, for all ids in links."""
-    both = links.select(F.col("a").alias("i"), F.col("b").alias("j")).unionByName(links.select(F.col("b").alias("i"), F.col("a").alias("j")))
-    return connected_components(both.select(F.col("i").alias("node")).distinct(), both).withColumnRenamed("node", "id")
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of documents that links of at least 75 % shared shingles hold together.
 
@@ -225,19 +219,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .unionByName(members.where("id != last").select(F.col("id").alias("a"), F.col("last").alias("b"))).distinct()
     signed = classes.select(F.col("id").alias("a"), F.col("signature").alias("sa"))
     near = stars.join(signed, "a").join(signed.toDF("b", "sb"), "b").mapInArrow(_near_pairs, "a long, b long").checkpoint()
-    labelled = members.select("key", "id").join(_components(near), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labelled = members.select("key", "id").join(components(near), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")) \
         .where("x < y").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     more = _sides(labelled.join(mixed, "key"), "key", "blocks").join(classes.select("id", "signature"), "id").repartition("key", "i", "j") \
         .sortWithinPartitions("key", "i", "j").mapInArrow(_join_near, "a long, b long")
-    close = _components(near.unionByName(more.distinct().checkpoint()))
+    close = components(near.unionByName(more.distinct().checkpoint()))
 
     sized = classes.join(close, "id").select("id", "component", "n_shingles")
     sizes = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).where("id is not null")
     links = _sides(texts.join(sized.join(sizes, "component").drop("n_shingles"), "id"), "component", "blocks") \
         .repartition("component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(_join_similar, "a long, b long").checkpoint()
-    final = classes.select("set_key", "id").join(_components(links), "id", "left").select("set_key", F.coalesce("component", "id").alias("group_id"))
+    final = classes.select("set_key", "id").join(components(links), "id", "left").select("set_key", F.coalesce("component", "id").alias("group_id"))
     out = prints.join(final, "set_key", "left")
     component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("group_id")), F.when(F.col("n_shingles") == 0, F.col("doc_id")))
     return out.select("doc_id", "n_shingles", component.alias("component_id")) \
