@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from vecflow.functions.columns import hash_uniform, parse_number, vector_ok
+from vecflow.operators.evaluate import silhouette
 from vecflow.operators.features import standardize
 from vecflow.operators.geo import polygon_centroids
 from vecflow.plans import prep
-from vecflow.plans.experiments import dataset_error, expand
+from vecflow.plans.experiments import expand, validate
+from vecflow.plans.prep import prep_stars
+from vecflow.streaming.jobs import file_stream, run_append
 from vecflow.sources.tables import read_trips
 from vecflow.sources.vectors import hash_sample, set_partitions
 
@@ -94,17 +97,43 @@ def test_read_trips_needs_files(spark, tmp_path):
         read_trips(spark, str(tmp_path / "none-*.parquet"))
 
 
-def test_dataset_rules():
-    assert dataset_error("parquet", json.dumps({"path": "p", "featureColumnName": "f"})) is None
-    assert dataset_error("parquet", json.dumps({"featureColumnName": "f"})) is not None
-    assert dataset_error("synthetic", json.dumps({"numPoints": True})) is not None
-    assert dataset_error("synthetic", json.dumps({"numPoints": 10})) is None
-    assert dataset_error("csv", json.dumps({})) is None
-    assert dataset_error("parquet", "{not json") is not None
-    for bad in (0, -0.5, 1.5, 2):
-        assert dataset_error("csv", json.dumps({"sampleFraction": bad})) is not None
-    for bad in (0, -1, 1.5, True):
-        assert dataset_error("csv", json.dumps({"numPartitions": bad})) is not None
+def test_dataset_rules(spark):
+    right = [("parquet", {"path": "p", "featureColumnName": "f"}), ("synthetic", {"numPoints": 10}), ("csv", {}), ("csv", {"numPartitions": None}), ("csv", {"sampleFraction": 1})]
+    wrong = [("parquet", {"featureColumnName": "f"}), ("synthetic", {}), ("synthetic", {"numPoints": True}), ("synthetic", {"numPoints": "10"}), ("csv", [1])]
+    wrong += [("csv", {"sampleFraction": x}) for x in (0, -0.5, 1.5, 2, None, "0.5", True)] + [("csv", {"numPartitions": x}) for x in (0, -1, 1.5, True)]
+    rows = [(f"ok{n}", k, json.dumps(a)) for n, (k, a) in enumerate(right)] + [(f"no{n}", k, json.dumps(a)) for n, (k, a) in enumerate(wrong)] + [("no", "csv", "{not json")]
+    for r in validate(spark.createDataFrame(rows, "experiment_name string, dataset_type string, dataset_params string")).collect():
+        assert r.valid == r.experiment_name.startswith("ok") == (r.error is None), r
+
+
+def test_parallax_zero_is_dropped(spark, tmp_path):
+    star = dict(ra=10.0, dec=20.0, pmra=1.0, pmdec=2.0, teff_gspphot=5000.0, logg_gspphot=4.0, mh_gspphot=0.1)
+    rows = [{"source_id": n, "parallax": p, **star, "pmra": float(n)} for n, p in enumerate([10.0, 0.0, -1.0, None, float("nan"), 20.0])]
+    schema = "source_id long, parallax double, " + ", ".join(f"{c} double" for c in star)
+    spark.createDataFrame([tuple(r[c.split()[0]] for c in schema.split(", ")) for r in rows], schema).write.parquet(str(tmp_path / "stars"))
+    done = prep_stars(spark, str(tmp_path / "stars"), str(tmp_path / "out"))
+    assert sorted(r.source_id for r in done.features.collect()) == [0, 5]
+    assert {6, 2, 4} <= set(done.audit.first().asDict().values())
+
+
+def test_polygon_with_gaps_in_its_numbering(spark):
+    square = [(1, 0, 0, 0.0, 0.0), (1, 0, 1, 2.0, 0.0), (1, 0, 5, 2.0, 2.0), (1, 0, 9, 0.0, 2.0)]
+    flat = [(2, 0, n, float(n), 0.0) for n in range(3)]
+    got = {r.zone_id: (r.area, r.cx, r.cy) for r in polygon_centroids(spark.createDataFrame(square + flat, "zone_id long, ring_id int, seq int, x double, y double")).collect()}
+    assert got == {1: (4.0, 1.0, 1.0), 2: (0.0, None, None)}
+
+
+def test_numbers_padded_with_any_white_space(spark):
+    rows = spark.createDataFrame([("\t4.5 \n",), (" 7",), ("4,5",), ("",)], "t string").select(parse_number(F.col("t")).alias("v")).collect()
+    assert [r.v for r in rows] == [4.5, 7.0, None, None]
+
+
+def test_stream_of_a_folder_table(spark, tmp_path):
+    spark.range(10).repartition(3).write.parquet(str(tmp_path / "t.parquet"))
+    run_append(file_stream(spark, str(tmp_path / "t.parquet")), str(tmp_path / "out"), str(tmp_path / "state"))
+    spark.range(10, 14).write.mode("append").parquet(str(tmp_path / "t.parquet"))
+    run_append(file_stream(spark, str(tmp_path / "t.parquet")), str(tmp_path / "out"), str(tmp_path / "state"))
+    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "out")).collect()) == list(range(14))
 
 
 def test_expand_ids_and_seeds(spark):
@@ -148,3 +177,13 @@ def test_trip_zones_are_broadcast(spark, small_dir):
     plan = prep.trip_feature_rows(trips, zones, n)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_silhouette_takes_fifty_thousand_points(spark):
+    """Two tight pairs of labels on a line; beyond the limit an unsampled request is refused."""
+    def line(n):
+        return spark.range(n).select("id", (F.col("id") % 2).cast("string").alias("label"), F.array((F.col("id") % 2 * 100).cast("double")).alias("vec"))
+
+    assert silhouette(line(20_001), "id", None).first()[0] == 1.0
+    with pytest.raises(ValueError):
+        silhouette(line(50_001), "id", None)

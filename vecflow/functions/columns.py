@@ -28,7 +28,7 @@ def is_number(c: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """Text to double after trimming white space; anything that is no decimal
     number ('', 'N/A', '4,96') becomes null instead of raising an error."""
-    trimmed = F.trim(text)
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     return F.when(trimmed.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"),
                   trimmed.try_cast("double"))
 
@@ -50,8 +50,8 @@ def weekday_from_sunday(ts: Column) -> Column:
 
 
 def cartesian(ra_deg: Column, dec_deg: Column, parallax_mas: Column) -> tuple[Column, Column, Column]:
-    """Sky position and parallax to X, Y, Z in parsecs, d = 1000 / parallax."""
-    d = F.lit(1000.0) / parallax_mas
+    """Sky position and parallax to X, Y, Z in parsecs, d = 1000 / parallax (null for parallax 0)."""
+    d = F.try_divide(F.lit(1000.0), parallax_mas)
     ra = F.radians(ra_deg)
     dec = F.radians(dec_deg)
     return d * F.cos(dec) * F.cos(ra), d * F.cos(dec) * F.sin(ra), d * F.sin(dec)

@@ -63,7 +63,7 @@ def evaluation_sample(pts: DataFrame, key: str, size: int | None = DEFAULT_SAMPL
     return lab.withColumn("_h", hash_hex(F.col(key), seed)).orderBy("_h", key).limit(size).drop("_h")
 
 
-def silhouette_values(sample: DataFrame, key: str, max_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
+def silhouette_values(sample: DataFrame, key: str, max_rows: int = UNSAMPLED_LIMIT) -> DataFrame:
     """Per sampled point: key, label, s = (b - a) / max(a, b).
 
     a = mean distance to the other sampled points of its label, b = smallest
@@ -84,7 +84,7 @@ def silhouette_values(sample: DataFrame, key: str, max_rows: int = MAX_BLOCK_ROW
     label_type = dict(sample.dtypes)["label"]
     n_parts = max(1, min(len(rows) // 500 + 1, spark.sparkContext.defaultParallelism))
 
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
         bkeys, bcodes, bX, buniq = bc.value
         L = len(buniq)
         D = distances(stack(pdf["vec"], bX.shape[1]), bX)
@@ -111,6 +111,10 @@ def silhouette_values(sample: DataFrame, key: str, max_rows: int = MAX_BLOCK_ROW
             s[ok] = (b[ok] - a[ok]) / mx[ok]
         return pd.DataFrame({key: pdf[key], "label": pdf["label"], "s": s})
 
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        # distances of 256 points to the whole sample at a time: 100 MB for 50,000 points
+        return pd.concat([score(pdf.iloc[at:at + 256]) for at in range(0, max(1, len(pdf)), 256)])
+
     spread = sample.select(key, "label", "vec").repartition(n_parts, key)
     return map_batches(spread, fn, f"{key} {key_type}, label {label_type}, s double")
 

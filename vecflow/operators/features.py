@@ -3,62 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vecflow.functions.columns import col
 
 
-def profile_exprs(cols: Sequence[str], where: Column | None = None) -> list[Column]:
-    """Aggregates of a one-pass profile: ``__n``, ``<c>__m`` (mean), ``<c>__s``
-    (sample standard deviation), restricted to rows where ``where`` holds."""
-    def pick(c: Column) -> Column:
-        return c if where is None else F.when(where, c)
-    out = [F.count(pick(F.lit(1))).alias("__n")]
-    for c in cols:
-        out.append(F.avg(pick(col(c))).alias(f"{c}__m"))
-        out.append(F.stddev_samp(pick(col(c))).alias(f"{c}__s"))
-    return out
+def moments(features: Sequence[str], among: Column | None = None) -> Column:
+    """One aggregate with an entry (feature, n, mean, stddev) for each feature.
 
+    Only rows where ``among`` holds are counted; the sample standard deviation is null for
+    fewer than two rows."""
+    chosen = F.lit(True) if among is None else among
+    return F.array(*[F.struct(F.lit(name).alias("feature"), F.count_if(chosen).alias("n"), F.avg(F.when(chosen, col(name))).alias("mean"),
+                              F.stddev_samp(F.when(chosen, col(name))).alias("stddev")) for name in features])
 
-def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row with the row count, mean and sample stddev of every column."""
-    return df.agg(*profile_exprs(cols))
 
+@dataclass(frozen=True)
+class Scaling:
+    """Measured features, ready to turn rows into z-scores.
 
-def long_profile(stats: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """The one-row profile as one row per feature: feature, n, mean, stddev."""
-    rows = [F.struct(F.lit(c).alias("feature"), F.col("__n").alias("n"),
-                     F.col(f"{c}__m").alias("mean"), F.col(f"{c}__s").alias("stddev")) for c in cols]
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    A feature without spread (constant, or a single row) is only centred."""
 
+    measured: tuple[Row, ...]
 
-def safe_sd(sd: float | None) -> float:
-    """A null, zero or NaN standard deviation becomes 1.0."""
-    if sd is None or sd != sd or not sd > 0:
-        return 1.0
-    return float(sd)
+    @property
+    def rows(self) -> int:
+        return self.measured[0]["n"]
 
+    def scores(self) -> list[Column]:
+        """A z-score column for every feature, under its name."""
+        spread = {m["feature"]: m["stddev"] if (m["stddev"] or 0) > 0 else 1.0 for m in self.measured}
+        return [((col(m["feature"]) - F.lit(m["mean"])) / F.lit(spread[m["feature"]])).alias(m["feature"]) for m in self.measured]
 
-def standardize_with(df: DataFrame, cols: Sequence[str], stats: dict, keep: Sequence[str] = ()) -> DataFrame:
-    """(c - mean) / sd with statistics already computed (one small row)."""
-    out = [col(k) for k in keep]
-    for c in cols:
-        mean = stats.get(f"{c}__m")
-        sd = safe_sd(stats.get(f"{c}__s"))
-        out.append(((col(c) - F.lit(mean)) / F.lit(sd)).alias(c))
-    return df.select(*out)
+    def vector(self) -> Column:
+        """All z-scores in one array<double>, in the order of the features."""
+        return F.array(*[score.cast("double") for score in self.scores()])
 
 
-def standardize(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """z-score every column over all rows of ``df`` with the sample sd.
-
-    The statistics are one aggregate pass whose single row reaches the
-    driver; the scaling is a second, map-only pass.
-    """
-    stats = profile(df, cols).first().asDict()
-    return standardize_with(df, cols, stats, keep)
+def standardize(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """z-scores over all rows: one aggregate whose single row reaches the driver, then a map-only pass."""
+    return df.select(*map(col, keep), *Scaling(tuple(df.agg(moments(features)).first()[0])).scores())
 
 
 def pack(df: DataFrame, cols: Sequence[str], name: str = "features", keep: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # A dimension is broadcast only when it is proven to have at most this many rows.
@@ -45,29 +45,21 @@ def polygon_centroids(vertices: DataFrame) -> DataFrame:
     """Area and area-weighted centroid per zone from a vertex table
     (zone_id, ring_id, seq, x, y).
 
-    Consecutive vertices are paired by an equi-join on (zone, ring, seq + 1),
-    and the last vertex of each ring is paired with its first, so no window
-    has to hold a whole ring in one task. With w = x*y' - x'*y: area = sum(w)/2,
-    cx = sum((x + x')*w) / (3*sum(w)), cy likewise. Counter-clockwise outer
-    rings and clockwise holes make holes subtract and islands add.
+    Vertices follow one another by ``seq``, whatever numbers it skips, and the last
+    one of a ring is joined to the first. With w = x*y' - x'*y: area = sum(w)/2,
+    cx = sum((x + x')*w) / (3*sum(w)), cy likewise. Counter-clockwise outer rings and
+    clockwise holes make holes subtract and islands add. A zone without area has no
+    centroid (null).
     """
     v = vertices.select("zone_id", "ring_id", "seq", F.col("x").cast("double").alias("x"),
                         F.col("y").cast("double").alias("y")).dropDuplicates(["zone_id", "ring_id", "seq"])
-    nxt = v.select("zone_id", "ring_id", (F.col("seq") - 1).alias("seq"),
-                   F.col("x").alias("x2"), F.col("y").alias("y2"))
-    inner = v.join(nxt, ["zone_id", "ring_id", "seq"], "inner")
-    bounds = v.groupBy("zone_id", "ring_id").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
-    last = v.join(bounds, ["zone_id", "ring_id"]).where(F.col("seq") == F.col("last_seq")) \
-        .select("zone_id", "ring_id", "x", "y", "first_seq")
-    first = v.select("zone_id", "ring_id", F.col("seq").alias("first_seq"),
-                     F.col("x").alias("x2"), F.col("y").alias("y2"))
-    closing = last.join(first, ["zone_id", "ring_id", "first_seq"]).drop("first_seq")
-    edges = inner.select("zone_id", "x", "y", "x2", "y2").unionByName(closing.select("zone_id", "x", "y", "x2", "y2"))
+    ring = Window.partitionBy("zone_id", "ring_id").orderBy("seq")
+    edges = v.select("zone_id", "x", "y", *[F.coalesce(F.lead(c).over(ring), F.first(c).over(ring)).alias(f"{c}2") for c in ("x", "y")])
     w = F.col("x") * F.col("y2") - F.col("x2") * F.col("y")
     agg = edges.groupBy("zone_id").agg(
         F.sum(w).alias("sw"),
         F.sum((F.col("x") + F.col("x2")) * w).alias("swx"),
         F.sum((F.col("y") + F.col("y2")) * w).alias("swy"))
     return agg.select("zone_id", (F.col("sw") / 2).alias("area"),
-                      (F.col("swx") / (3 * F.col("sw"))).alias("cx"),
-                      (F.col("swy") / (3 * F.col("sw"))).alias("cy"))
+                      F.try_divide("swx", 3 * F.col("sw")).alias("cx"),
+                      F.try_divide("swy", 3 * F.col("sw")).alias("cy"))

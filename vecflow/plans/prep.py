@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vecflow.functions.columns import cartesian, cyclic, hour_of_day, is_number, weekday_from_sunday
 from vecflow.operators.clean import all_numbers, open_interval, vector_ok
-from vecflow.operators.features import pack, profile_exprs, standardize_with
+from vecflow.operators.features import Scaling, moments, pack
 from vecflow.operators.geo import BROADCAST_MAX_ROWS, role
 from vecflow.sources.tables import STAR_COLUMNS, read_stars, read_trips, read_written, read_zones, \
     usable_zones, write_parquet
@@ -38,7 +38,7 @@ class PrepResult:
     features: DataFrame
     audit: DataFrame
     path: str
-    stats: dict | None = None
+    scaling: Scaling | None = None
 
 
 # ---------------------------------------------------------------- stars
@@ -70,11 +70,11 @@ def prep_stars(spark: SparkSession, stars_path: str, out_path: str) -> PrepResul
     stars = read_stars(spark, stars_path)
     feats = with_cartesian(stars)
     kept = star_kept(stars)
-    row = feats.agg(F.count(F.lit(1)).alias("__input"), *profile_exprs(STAR_FEATURES, where=kept)).first().asDict()
-    scaled = standardize_with(feats.where(kept), STAR_FEATURES, row, keep=("source_id",))
-    write_parquet(pack(scaled, STAR_FEATURES, keep=("source_id",)), out_path)
+    n_input, measured = feats.agg(F.count("*"), moments(STAR_FEATURES, among=kept)).first()
+    scaling = Scaling(tuple(measured))
+    write_parquet(feats.where(kept).select("source_id", scaling.vector().alias("features")), out_path)
     written = read_written(spark, out_path)
-    return PrepResult(written, _audit(spark, "stars", row["__input"], row["__n"]), out_path, row)
+    return PrepResult(written, _audit(spark, "stars", n_input, scaling.rows), out_path, scaling)
 
 
 # ---------------------------------------------------------------- trips
@@ -139,13 +139,12 @@ def prep_trips(spark: SparkSession, trip_paths: Sequence[str], zones_path: str,
     trips = read_all_trips(spark, trip_paths)
     zones, n_zones = zone_points(spark, zones_path)
     every = trip_feature_rows(trips, zones, n_zones, how="left")
-    row = every.agg(F.count(F.lit(1)).alias("__input"),
-                    *profile_exprs(TRIP_FEATURES, where=F.col("_kept"))).first().asDict()
+    n_input, measured = every.agg(F.count("*"), moments(TRIP_FEATURES, among=F.col("_kept"))).first()
+    scaling = Scaling(tuple(measured))
     kept = trip_feature_rows(trips, zones, n_zones, how="inner")
-    scaled = standardize_with(kept, TRIP_FEATURES, row, keep=("trip_id",))
-    write_parquet(pack(scaled, TRIP_FEATURES, keep=("trip_id",)), out_path)
+    write_parquet(kept.select("trip_id", scaling.vector().alias("features")), out_path)
     written = read_written(spark, out_path)
-    return PrepResult(written, _audit(spark, "trips", row["__input"], row["__n"]), out_path, row)
+    return PrepResult(written, _audit(spark, "trips", n_input, scaling.rows), out_path, scaling)
 
 
 # ---------------------------------------------------------------- embeddings
@@ -207,13 +206,15 @@ def monthly_trip_prep(spark: SparkSession, trip_paths: Sequence[str], zones_path
     trips = read_all_trips(spark, trip_paths, extra=("source_file",))
     zones, n_zones = zone_points(spark, zones_path)
     every = trip_feature_rows(trips, zones, n_zones, keep=("trip_id", "source_file"), how="left")
-    row = every.agg(*profile_exprs(TRIP_FEATURES, where=F.col("_kept"))).first().asDict()
     counts = every.groupBy("source_file").agg(F.count(F.lit(1)).alias("input_rows"))
     done = _done_months(spark, out_root)
     todo = trips.where(~F.col("source_file").isin(done)) if done else trips
     kept = trip_feature_rows(todo, zones, n_zones, keep=("trip_id", "source_file"), how="inner")
-    cols = standardize_with(kept, TRIP_FEATURES, row, keep=("trip_id", "source_file")) if standardize else kept
-    packed = pack(cols, TRIP_FEATURES, keep=("trip_id", "source_file"))
+    if standardize:
+        scaling = Scaling(tuple(every.agg(moments(TRIP_FEATURES, among=F.col("_kept"))).first()[0]))
+        packed = kept.select("trip_id", "source_file", scaling.vector().alias("features"))
+    else:
+        packed = pack(kept, TRIP_FEATURES, keep=("trip_id", "source_file"))
     packed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy") \
         .partitionBy("source_file").parquet(out_root)
     written = spark.read.option("basePath", out_root).schema("trip_id bigint, features array<double>, source_file string") \

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vecflow.functions.columns import is_number
 from vecflow.operators.clean import all_numbers, open_interval, vector_ok
-from vecflow.operators.features import long_profile, pack, profile, profile_exprs, standardize, unpack_positions
+from vecflow.operators.features import moments, pack, standardize, unpack_positions
 from vecflow.operators.geo import polygon_centroids
 from vecflow.plans import prep
 from vecflow.session import run_dir
@@ -41,7 +41,7 @@ trips as (
          trip_distance::double, fare_amount::double, passenger_count::double
   from trip_records_legacy)"""
 
-_NUM = "case when regexp_full_match(trim({c}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') then trim({c})::double end"
+_NUM = "case when regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') then regexp_replace({c}, '^\\s+|\\s+$', '', 'g')::double end"
 
 _ZONES_SQL = f"""
 zones_all as (
@@ -220,7 +220,7 @@ c as (
   from e group by zone_id)"""
 
 ZONE_CENTROIDS_SQL = f"""with {_RING_EDGES_SQL}
-select zone_id, sw/2 area, swx/(3*sw) cx, swy/(3*sw) cy from c"""
+select zone_id, sw/2 area, swx/nullif(3*sw, 0) cx, swy/nullif(3*sw, 0) cy from c"""
 
 
 def build_zone_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +240,7 @@ def build_zone_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 BUILD_ZONE_LOOKUP_SQL = f"""with {_RING_EDGES_SQL}
-select try_cast(locationid as bigint) zone_id, borough, zone, swx/(3*sw) cx, swy/(3*sw) cy
+select try_cast(locationid as bigint) zone_id, borough, zone, swx/nullif(3*sw, 0) cx, swy/nullif(3*sw, 0) cy
 from taxi_zones left join c on c.zone_id = try_cast(locationid as bigint)"""
 
 
@@ -273,7 +273,7 @@ SPHERICAL_TO_CARTESIAN_SQL = f"select source_id, {_XYZ_SQL} from star_sources wh
 def feature_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean and sample stddev of each of the eight star features."""
     rows = prep.star_feature_rows(read_stars(spark, table_path(folder, "star_sources")))
-    return long_profile(profile(rows, prep.STAR_FEATURES), prep.STAR_FEATURES)
+    return rows.agg(moments(prep.STAR_FEATURES).alias("m")).select(F.inline("m"))
 
 
 _KEPT_STARS_SQL = f"""

@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecflow.operators.clean import vector_ok
-from vecflow.operators.features import pack, standardize_with
+from vecflow.operators.features import Scaling, pack
 from vecflow.operators.vectors import broadcast, distances, stack
 from vecflow.plans import experiments as ex
 from vecflow.plans import prep
 from vecflow.sources.tables import TRIP_SCHEMA, is_complete, write_parquet
 
 
-def file_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
-    """A Parquet file or folder read as a stream (schema from the files)."""
+def file_stream(spark: SparkSession, path: str, max_files: int = 1000) -> DataFrame:
+    """A Parquet table, one file or a folder of part files, read as a stream (schema from the files)."""
     schema = spark.read.parquet(path).schema
-    if path.rstrip("/").endswith(".parquet"):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isFile():
         folder, name = path.rstrip("/").rsplit("/", 1)
         return spark.readStream.schema(schema).option("pathGlobFilter", name) \
             .option("maxFilesPerTrigger", max_files).parquet(folder)
@@ -64,14 +65,13 @@ def trip_features_stream(spark: SparkSession, trips_path: str, zones_path: str,
 
 
 def assign_trips_stream(spark: SparkSession, trips_path: str, zones_path: str, centres: np.ndarray,
-                        stats: dict, out: str, checkpoint: str) -> DataFrame:
+                        scaling: Scaling, out: str, checkpoint: str) -> DataFrame:
     """Arriving trips scaled with the statistics of the fitted data and
     assigned to the nearest of the given centres: (trip_id, cluster, distance)."""
     trips = _canonical_stream(file_stream(spark, trips_path))
     zones, n = prep.zone_points(spark, zones_path)
     feats = prep.trip_feature_rows(trips, zones, n, keep=("trip_id",), how="inner")
-    scaled = pack(standardize_with(feats, prep.TRIP_FEATURES, stats, keep=("trip_id",)), prep.TRIP_FEATURES,
-                  name="vec", keep=("trip_id",))
+    scaled = feats.select("trip_id", scaling.vector().alias("vec"))
     bc = broadcast(spark, centres)
 
     def assign(it):

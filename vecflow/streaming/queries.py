@@ -45,5 +45,5 @@ def stream_assign_trips(spark: SparkSession, folder: str, k: int = 10, rounds: i
     feats = res.features.select("trip_id", F.col("features").alias("vec"))
     _, C0 = collect_block(feats.dropDuplicates(["trip_id"]).orderBy("trip_id").limit(k), "trip_id", max_rows=k)
     _, C = lloyd(feats, "trip_id", C0, rounds)
-    return jobs.assign_trips_stream(spark, table_path(folder, "trip_records"), zones, C, res.stats,
+    return jobs.assign_trips_stream(spark, table_path(folder, "trip_records"), zones, C, res.scaling,
                                     f"{base}/out", f"{base}/checkpoint")
