@@ -13,7 +13,6 @@ in tests) does the library create one of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -87,11 +86,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder below the shared folder for one run of one job."""
-    base = shared_dir(spark)
-    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder below the shared folder for one run of one job. The first write
+    creates it, in whatever store the shared folder is."""
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
