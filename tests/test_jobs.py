@@ -97,3 +97,19 @@ def test_sweep_results_do_not_depend_on_parallel_runs(spark, small_dir):
     threaded = rows(eq.clustering_sweep(spark, small_dir, parallel_runs=4))
     assert serial == threaded
     assert any(r[7] == "ok" for r in serial)
+
+
+def test_drop_reasons_add_up(spark, small_dir):
+    from vecflow.plans.prep_queries import audit_counts, prep_drop_reasons
+    rows = prep_drop_reasons(spark, small_dir).collect()
+    assert len({(r.dataset, r.rule) for r in rows}) == len(rows) == 14
+    for r in audit_counts(spark, small_dir).collect():
+        assert r.dropped_rows == sum(x.dropped_rows for x in rows if x.dataset == r.dataset)
+
+
+def test_trip_clusters_are_scored(spark, small_dir):
+    from vecflow.plans.cluster_queries import kmeans, trip_zone_kmeans
+    row = trip_zone_kmeans(spark, small_dir).first()
+    assert row.davies_bouldin > 0 and row.calinski_harabasz > 1 and 2 <= row.n_clusters <= 10
+    first = kmeans(spark, small_dir).collect()
+    assert len({r.cluster for r in first}) <= 10 and all(len(r.centre) == 256 for r in first)

@@ -276,9 +276,11 @@ def image_kmeans_evaluate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark ML k-means (k-means|| start) of news vectors, k 10, 20 rounds at most."""
-    out, _ = kmeans_ml(news_points(spark, folder), "article_id", k=10, max_iter=20, seed=42)
-    return out
+    """Spark ML k-means (k-means|| start) of news vectors, k 10, 20 rounds at most: each
+    article's cluster and that cluster's centre."""
+    out, centres = kmeans_ml(news_points(spark, folder), "article_id", k=10, max_iter=20, seed=42)
+    table = spark.createDataFrame([(n, c.tolist()) for n, c in enumerate(centres)], "cluster int, centre array<double>")
+    return out.join(F.broadcast(table), "cluster").select("article_id", "cluster", "centre")
 
 
 def bisecting_kmeans(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,6 +339,18 @@ def cluster_trip_features(spark: SparkSession, folder: str) -> DataFrame:
     return base.unionByName(sil)
 
 
+def trip_zone_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten Lloyd rounds over all prepared trips, scored over every trip: davies_bouldin,
+    calinski_harabasz and n_clusters. Copies of a trip count each."""
+    res = prep.prep_trips(spark, [table_path(folder, "trip_records"), table_path(folder, "trip_records_legacy")],
+                          table_path(folder, "taxi_zones"), run_dir(spark, "prep_trips"))
+    feats = res.features.select("trip_id", F.col("features").alias("vec"))
+    labels, _ = lloyd(feats, "trip_id", _start(feats.dropDuplicates(["trip_id"]), "trip_id", 10), 10)
+    points = feats.join(labels.select("trip_id", F.col("cluster").cast("string").alias("label")).dropDuplicates(["trip_id"]), "trip_id")
+    scores = (ev.davies_bouldin_value(points), ev.calinski_harabasz_value(points), ev.n_clusters(points).first()["n_clusters"])
+    return spark.createDataFrame([scores], "davies_bouldin double, calinski_harabasz double, n_clusters bigint")
+
+
 # ---------------------------------------------------------------- sampling and partitions
 
 def sample_fraction(spark: SparkSession, folder: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:

@@ -403,6 +403,34 @@ def audit_counts(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def prep_drop_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that each validity rule of a preparation job removes: dataset, rule, dropped_rows.
+
+    A row counts under the first rule it fails, so the rules of a data set add up to its
+    dropped rows in ``audit_counts``. A rule that removes nothing has 0."""
+    def counts(rows: DataFrame, dataset: str, rules: dict) -> DataFrame:
+        failed = F.coalesce(*[F.when(~F.coalesce(holds, F.lit(False)), F.lit(name)) for name, holds in rules.items()])
+        one = rows.select(failed.alias("rule")).agg(F.array(*[
+            F.struct(F.lit(dataset).alias("dataset"), F.lit(name).alias("rule"), F.count_if(F.col("rule") == name).alias("dropped_rows")) for name in rules]).alias("r"))
+        return one.select(F.inline("r"))
+
+    stars = counts(read_stars(spark, table_path(folder, "star_sources")), "stars",
+                   {"missing": prep.all_numbers(STAR_COLUMNS), "parallax": F.col("parallax") > 0})
+    trips = _trips(spark, folder)
+    values = {"missing": prep.all_numbers(prep.TRIP_VALUE_COLUMNS[1:]) & F.col("pickup_ts").isNotNull(),
+              "trip_distance": prep.open_interval(F.col("trip_distance"), 0.0, prep.MAX_TRIP_DISTANCE),
+              "fare_amount": prep.open_interval(F.col("fare_amount"), 0.0, prep.MAX_FARE), "passenger_count": F.col("passenger_count") > 0}
+    marked = trips.withColumns({f"_{name}": holds for name, holds in values.items()})
+    zones, n = prep.zone_points(spark, table_path(folder, "taxi_zones"))
+    marked = prep.trip_feature_rows(marked, zones, n, keep=[*[f"_{name}" for name in values], "_pu_ok", "_do_ok"], how="left")
+    out = stars.unionByName(counts(marked, "trips", {**{name: F.col(f"_{name}") for name in values}, "pickup_zone": F.col("_pu_ok"), "dropoff_zone": F.col("_do_ok")}))
+    for dataset, table, dim in (("news", "news_embeddings", 256), ("images", "image_embeddings", 512)):
+        vector = F.col("embedding")
+        out = out.unionByName(counts(spark.read.parquet(table_path(folder, table)), dataset, {
+            "missing": vector.isNotNull(), "length": F.size(vector) == dim, "element": vector_ok(vector, dim)}))
+    return out
+
+
 def _vec_ok_sql(dim) -> str:
     return (f"embedding is not null and len(embedding) = {dim} "
             f"and len(list_filter(embedding, lambda x: x is null or isnan(x))) = 0")
