@@ -220,8 +220,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = classes.select(F.col("id").alias("a"), F.col("signature").alias("sa"))
     near = stars.join(signed, "a").join(signed.toDF("b", "sb"), "b").mapInArrow(_near_pairs, "a long, b long").checkpoint()
     labelled = members.select("key", "id").join(components(near), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")) \
-        .where("x < y").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    # near copies meet in many files with the same members: one file of each set is enough
+    members_hash = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"hash{k}") for k in (0, 1)]
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"), *members_hash) \
+        .where("x < y").groupBy("n", "hash0", "hash1").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     more = _sides(labelled.join(mixed, "key"), "key", "blocks").join(classes.select("id", "signature"), "id").repartition("key", "i", "j") \
         .sortWithinPartitions("key", "i", "j").mapInArrow(_join_near, "a long, b long")
     close = components(near.unionByName(more.distinct().checkpoint()))
