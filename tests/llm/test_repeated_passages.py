@@ -2,7 +2,9 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from vecflow.llm import repeated_passages
 from vecflow.llm.repeated_passages import document_repeats, remove_repeated_passages, suffix_array
 
 
@@ -52,3 +54,38 @@ def test_odd_rows(spark):
 def test_every_document(spark, small_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()]
     assert sorted(map(tuple, document_repeats(spark, small_dir).collect())) == brute_force(rows)
+
+
+def common_line(n):
+    """Documents with one line in ever new surroundings."""
+    rng = random.Random(10)
+    around = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(20, 40)))
+    return [(k, f"{around()}\nThis line of sixty bytes stands in every document, each time.\n{around()}") for k in range(n)]
+
+
+def to_compare(rows):
+    docs = pa.RecordBatch.from_pydict({"doc_id": [r[0] for r in rows], "text": [r[1] for r in rows]})
+    return list(repeated_passages._deal(1)([docs]))
+
+
+def test_no_gram_is_sorted_beyond_the_bound():
+    letters = {}
+    for batch in repeated_passages._compare(to_compare(common_line(20_000))):
+        for r in batch.to_pylist():
+            if r["gram"] is not None and not r.get("crowded"):
+                letters[r["gram"]] = letters.get(r["gram"], 0) + r["count"] + 49
+    assert max(letters.values(), default=0) <= repeated_passages.SORT_BYTES
+
+
+def test_large_groups_are_compared_in_parts(monkeypatch):
+    rows = common_line(20_000)
+    monkeypatch.setattr(repeated_passages, "COMPARED", 20_000)
+    found = [r for batch in repeated_passages._compare(to_compare(rows)) for r in batch.to_pylist()]
+    assert all(r["crowded"] or r["gram"] is None for r in found)
+    assert {r["doc_id"] for r in found} == {k for k, _ in rows}
+
+
+def test_a_common_line_in_new_surroundings(spark):
+    rows = common_line(20_000) + [(20_000, "x" * 300), (20_001, "x" * 90)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, remove_repeated_passages(frame).drop("kept").collect())) == brute_force(rows)

@@ -9,6 +9,11 @@ The suffixes are dealt to tasks by content. The least hash among the 20-byte gra
 also shows beforehand what cannot repeat: neighbouring strings with the same least gram
 form a stretch, and only stretches whose gram occurs in several documents, in different
 surroundings, are sorted at all. Stretches that are equal as a whole need no sorting.
+
+A gram with more text than one task should sort, such as a common line in ever new
+surroundings, is crowded. Its strings are dealt out again one by one, by a hash of all their
+bytes, and the smallest document of each is found by a grouped minimum, which no number of
+equal strings makes large.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vecflow.llm import words as w
@@ -29,7 +34,9 @@ LENGTH = 50
 GRAM = 20
 #: Text for one group of grams that is looked at together.
 GROUP_BYTES = 16 << 20
-#: Letters sorted at a time; one gram's stretches are never parted.
+#: Stretches compared at a time.
+COMPARED = 1 << 21
+#: Letters of one gram that are sorted together at most; a gram with more is crowded.
 SORT_BYTES = 1 << 20
 
 _VALUES = w.mix(np.arange(1, 257, dtype=np.uint64) * w._STEP)
@@ -134,8 +141,10 @@ DEALT = pa.schema([("group_id", pa.int64()), *((name, pa.binary()) for name in (
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is known of each repeated stretch without its text: all of it stands in a
-    smaller document (``gram`` null), or it has to be sorted with others of its gram."""
-    def judge(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+    smaller document (``gram`` null), or it has to be sorted with others of its gram, or
+    looked at string by string where the gram is crowded. Of a group too large to be compared
+    at once, all that does not repeat within its part counts as crowded."""
+    def judge(rows: list[dict], parted: bool) -> Iterator[pa.RecordBatch]:
         read = lambda name, kind: np.concatenate([_from_planes(r[name], kind) for r in rows])
         gram, whole, doc, start, count = (read(*x) for x in (("gram", np.uint32), ("whole", np.uint64), ("doc", np.int64), ("start", np.int64), ("count", np.int64)))
         order = np.lexsort((doc, whole, gram))
@@ -145,17 +154,26 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, wholes = np.flatnonzero(new_gram), np.flatnonzero(new_whole)
         repeats = doc > np.repeat(doc[wholes], np.diff(np.append(wholes, len(doc))))
         several = (np.minimum.reduceat(doc, grams) < np.maximum.reduceat(doc, grams)) & (np.add.reduceat(new_whole.astype(np.int64), grams) > 1)
-        unsure = ~repeats & np.repeat(several, np.diff(np.append(grams, len(doc))))
+        unsure = ~repeats & (parted | np.repeat(several, np.diff(np.append(grams, len(doc)))))
+        letters = np.add.reduceat(np.where(unsure, count + LENGTH - 1, 0), grams)
+        crowded = unsure & (parted | np.repeat(letters > SORT_BYTES, np.diff(np.append(grams, len(doc)))))
         take = np.flatnonzero(repeats | unsure)
         key = gram[take].astype(np.int64) + (rows[0]["group_id"] << 32)
         for a in range(0, len(take), 50_000):
             t = take[a:a + 50_000]
-            yield pa.RecordBatch.from_arrays([pa.array(doc[t]), pa.array(start[t]), pa.array(count[t]), pa.array(key[a:a + 50_000], mask=repeats[t])],
-                                             names=["doc_id", "start", "count", "gram"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[t]), pa.array(start[t]), pa.array(count[t]), pa.array(key[a:a + 50_000], mask=repeats[t]), pa.array(crowded[t])],
+                                             names=["doc_id", "start", "count", "gram", "crowded"])
 
     rows = (r for batch in batches for r in batch.to_pylist())
     for _, group in itertools.groupby(rows, key=lambda r: r["group_id"]):
-        yield from judge(list(group))
+        held, size, parted = [], 0, False
+        for row in group:
+            if size > COMPARED:
+                yield from judge(held, True)
+                held, size, parted = [], 0, True
+            held.append(row)
+            size += len(row["start"]) // 8
+        yield from judge(held, parted)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,6 +189,33 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["gram", "doc_id", "start", "part"])
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash and the place of every string of stretches."""
+    for batch in batches:
+        for piece in w.pieces(batch, "part"):
+            data, borders = w.text_bytes(piece.column("part"))
+            n = len(data)
+            power, inverse = w._power_table(n + 1)
+            sums = np.zeros(n + 1, dtype=np.uint64)
+            np.cumsum(_VALUES[data] * power[:n], out=sums[1:])
+            row = np.repeat(np.arange(len(piece)), np.diff(borders))
+            at = np.flatnonzero(np.arange(n) + LENGTH <= borders[1:][row])
+            row = row[at]
+            gram, doc, start = (piece.column(c).to_numpy()[row] for c in ("gram", "doc_id", "start"))
+            string = w.mix((sums[at + LENGTH] - sums[at]) * inverse[at]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (gram, string, doc, start + at - borders[row])], names=["gram", "string", "doc_id", "start"])
+
+
+def _find_strings(parts: DataFrame) -> DataFrame:
+    """Runs of strings that a smaller document has too, for stretches of crowded grams."""
+    strings = parts.mapInArrow(_strings, "gram long, string long, doc_id long, start long")
+    several = strings.groupBy("gram", "string").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")).where("lowest < highest")
+    places = strings.join(several, ["gram", "string"]).where("doc_id > lowest")
+    run = F.col("start") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("start"))
+    return places.select("doc_id", "start", run.alias("run")).groupBy("doc_id", "run") \
+        .agg(F.min("start").alias("start"), (F.max("start") - F.min("start") + 1).alias("count")).drop("run")
+
+
 def repeated_strings(parts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     """For each part the places of its strings that a part of a smaller document has too."""
     sizes = np.array([len(p) for p in parts])
@@ -252,15 +297,21 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, -(-size // GROUP_BYTES))
     dealt = named.mapInArrow(_deal(groups), "group_id long, gram binary, whole binary, doc binary, start binary, count binary")
-    known = dealt.repartition("group_id").sortWithinPartitions("group_id").mapInArrow(_compare, "doc_id long, start long, count long, gram long").checkpoint()
+    known = dealt.repartition("group_id").sortWithinPartitions("group_id").mapInArrow(_compare, "doc_id long, start long, count long, gram long, crowded boolean").checkpoint()
 
-    # both joins take the same rows under new names, so that Spark shuffles the texts once
+    # all joins take the same rows under new names, so that Spark shuffles the texts once
     texts = named.select(F.col("doc_id").alias("id"), F.col("text").alias("body"))
     back = ["id as doc_id", "body as text", "stretches"]
-    unsure = known.where("gram is not null").groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "count", "gram")).alias("stretches"))
-    parts = texts.join(unsure, "id").selectExpr(*back).mapInArrow(_cut_out, "gram long, doc_id long, start long, part binary")
-    found = parts.repartition("gram").sortWithinPartitions("gram").mapInArrow(_sort_stretches, "doc_id long, start long, count long")
-    repeats = known.where("gram is null").drop("gram").unionByName(found).groupBy(F.col("doc_id").alias("id")) \
+
+    def parts(stretches: DataFrame) -> DataFrame:
+        of = stretches.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "count", "gram")).alias("stretches"))
+        return texts.join(of, "id").selectExpr(*back).mapInArrow(_cut_out, "gram long, doc_id long, start long, part binary")
+
+    found = parts(known.where("gram is not null and not crowded")).repartition("gram").sortWithinPartitions("gram").mapInArrow(_sort_stretches, "doc_id long, start long, count long")
+    crowded = known.where("crowded")
+    if not crowded.isEmpty():
+        found = found.unionByName(_find_strings(parts(crowded)))
+    repeats = known.where("gram is null").drop("gram", "crowded").unionByName(found).groupBy(F.col("doc_id").alias("id")) \
         .agg(F.collect_list(F.struct("start", "count")).alias("stretches"))
     unnamed = every.where("doc_id is null").withColumn("stretches", F.lit(None).cast("array<struct<start: long, count: long>>"))
     return texts.join(repeats, "id", "left").selectExpr(*back).unionByName(unnamed).mapInArrow(
