@@ -12,12 +12,13 @@ from vecflow.llm.online_packing import pack_documents
 from vecflow.llm.token_matrices import best_fit_decreasing, token_matrices
 
 ODD = [None, "", " ", "a", "don't  stop\n\n now \t", "été 12345 　x\x1c\x85 y", "x" * 5000, "word " * 9000, "<|endoftext|> text", "日本語 テスト 🎉🎉"]
+LONG_SPACES = ["a" + " " * 1_200_000 + "b", "\n" * 1_200_000, "x\x1c" + "\u3000" * 1_200_000 + "\x1c y" + " \n" * 60_000 + "\nz  ", " " * 100_000 + "1" + "\t" * 100_001]
 
 
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(5)
-    return ODD + [" ".join(rng.choices(["alpha", "beta,", "gamma\n", "Delta", "17"], k=int(rng.paretovariate(0.9) * 20) % 6000)) for _ in range(300)]
+    return ODD + LONG_SPACES + [" ".join(rng.choices(["alpha", "beta,", "gamma\n", "Delta", "17"], k=int(rng.paretovariate(0.9) * 20) % 6000)) for _ in range(300)]
 
 
 @pytest.fixture(scope="module")
