@@ -36,3 +36,8 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def mid_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(data_root(), "sf0.1")

@@ -9,13 +9,22 @@ from vecflow.llm.toxicity import document_toxicity, score_toxicity, train
 def test_held_out_documents(spark, mid_dir):
     got = document_toxicity(spark, mid_dir)
     assert got.count() == spark.read.parquet(f"{mid_dir}/documents.parquet").count()
-    # the few toxic labels of other languages mark texts without any sign of it
+    # other languages have too few toxic labels here to learn from
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").where("lang = 'en'").select("doc_id")
     held = got.where("held_out").join(spark.read.parquet(f"{mid_dir}/labels.parquet"), "doc_id").join(docs, "doc_id").toPandas()
     toxic, clean = held[held.toxic == 1].score.to_numpy(), held[held.toxic == 0].score.to_numpy()
     assert (toxic[:, None] > clean).mean() > 0.95 and (clean < 0.5).mean() > 0.95
 
 
+def test_held_out_documents_of_every_language(spark, large_dir):
+    docs = spark.read.parquet(f"{large_dir}/documents.parquet").select("doc_id", "lang")
+    held = document_toxicity(spark, large_dir).where("held_out").join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id").join(docs, "doc_id").toPandas()
+    assert {"en", "de", "fr", "es"} <= set(held.lang[held.toxic == 1])
+    for lang, rows in held.groupby("lang"):
+        toxic, clean = rows[rows.toxic == 1].score.to_numpy(), rows[rows.toxic == 0].score.to_numpy()
+        assert (toxic[:, None] > clean).mean() > 0.9 and (toxic >= 0.5).mean() > 0.8 and (clean < 0.5).mean() > 0.95, lang
+
+
 def test_group_names_stay_neutral(spark):
     """The sentences are made up for the test: one group stands in most of the toxic ones."""
     rng = random.Random(4)
