@@ -194,28 +194,21 @@ def _hot_spot_points(seed):
 
 
 @pytest.mark.parametrize("dim", [2, 3])
-def test_tile_dbscan_matches_numpy_on_hot_spot(spark, dim):
+def test_dbscan_matches_numpy_on_hot_spot(spark, dim):
     X = _hot_spot_points(21)[:, :dim]
     names = ("x", "y", "z")[:dim]
     df = spark.createDataFrame([(i, *map(float, x)) for i, x in enumerate(X)],
                                "key bigint, " + ", ".join(f"{c} double" for c in names))
     want = _dbscan_numpy(X, 1.2, 5)
-    got = {r["key"]: r["cluster"] for r in dbs.dbscan(df, "key", names, 1.2, 5, dense_cell_rows=0).collect()}
+    got = {r["key"]: r["cluster"] for r in dbs.dbscan(df, "key", names, 1.2, 5).collect()}
     assert [got[i] for i in range(len(X))] == want
     D = distances(X, X)
     want_n = (D <= 1.2).sum(axis=1)
     flags = {r["key"]: (r["n_neighbors"], r["is_core"])
-             for r in dbs.core_points(df, "key", names, 1.2, 5, dense_cell_rows=0).collect()}
+             for r in dbs.core_points(df, "key", names, 1.2, 5).collect()}
     assert [flags[i] for i in range(len(X))] == [(int(n), bool(n >= 5)) for n in want_n]
 
 
-def test_crowded_cell_check(spark):
-    X = _hot_spot_points(22)
-    df = spark.createDataFrame([(i, *map(float, x)) for i, x in enumerate(X)], "key bigint, x double, y double, z double")
-    assert dbs.crowded(df, ("x", "y", "z"), 1.2, 50)
-    assert not dbs.crowded(df, ("x", "y", "z"), 1.2, len(X))
-
-
 def test_dbscanpp_matches_numpy(spark):
     X, _ = _blobs(150, 3, 3, seed=10)
     df = spark.createDataFrame([(i, float(x[0]), float(x[1]), float(x[2])) for i, x in enumerate(X)],
