@@ -82,6 +82,7 @@ def test_reports_stream_restart(spark, small_dir):
 
 def test_sweep_results_do_not_depend_on_parallel_runs(spark, small_dir):
     from vecflow.plans import experiment_queries as eq
+    from vecflow.plans.prep_queries import prep_trips
 
     def rows(df):
         out = []
@@ -96,7 +97,14 @@ def test_sweep_results_do_not_depend_on_parallel_runs(spark, small_dir):
     serial = rows(eq.clustering_sweep(spark, small_dir, parallel_runs=1))
     threaded = rows(eq.clustering_sweep(spark, small_dir, parallel_runs=4))
     assert serial == threaded
-    assert any(r[7] == "ok" for r in serial)
+    # every runnable run ends well, and its clusters and noise hold each row of its data once
+    assert {r[7] for r in serial} == {"ok"}, [r for r in serial if r[7] != "ok"]
+    trips = prep_trips(spark, small_dir).count()
+    sizes = {r[0]: 0 for r in serial if r[1] == "trips_kmeans" and r[4] == "clusterSizes"}
+    for r in serial:
+        if r[0] in sizes and r[4] == "clusterSizes":
+            sizes[r[0]] += r[6]
+    assert sizes and set(sizes.values()) == {trips}
 
 
 def test_drop_reasons_add_up(spark, small_dir):
