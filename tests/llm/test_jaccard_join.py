@@ -91,3 +91,10 @@ def test_odd_rows(spark):
     got = similar_documents(spark.createDataFrame([(None, text), (3, text), (3, None), (5, text), (None, "alone here"), (None, None)], "doc_id long, text string"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted([(None, 5, 3), (3, 5, 3), (3, 0, 3), (5, 5, 3), (None, 1, None), (None, 0, None)], key=str)
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_repeated_id_without_words(spark):
+    """Made-up near copies; the first one's id comes again with nothing in its text."""
+    text = " ".join(f"w{n}" for n in range(60))
+    rows = [(1, text), (2, text + " more"), (1, None), (1, " "), (2, "")]
+    assert {r.component_id for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.n_shingles} == {1}

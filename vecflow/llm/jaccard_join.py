@@ -263,7 +263,8 @@ def similar_documents(docs: DataFrame, region_elements: int = REGION_ELEMENTS) -
     related = components(filed.join(shared, "key").where("a != set_id").select("a", F.col("set_id").alias("b")).distinct())
 
     members = written(classes.join(related.toDF("set_id", "region"), "set_id").select("region", "id", F.lit(True).alias("own"), "n_shingles"), "members")
-    texts = written(docs.toDF("id", "text").join(members.select("id"), "id", "left_semi"), "texts")
+    # a repeated doc_id may have texts without words too
+    texts = written(docs.toDF("id", "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(members.select("id"), "id", "left_semi"), "texts")
     regions = _small_regions(members, texts, region_elements, f"{folder}/regions")
     # a region that pivots cannot divide meets in pairs of blocks
     blocks = F.ceil(F.col("elements") / region_elements).cast("int")
