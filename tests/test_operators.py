@@ -190,11 +190,11 @@ def test_silhouette_takes_fifty_thousand_points(spark):
 
 
 def test_algorithm_arguments(spark):
-    """Plan rows made up for the test."""
+    """Plan rows made up for the test; the JSON of row d is cut off on purpose."""
     from vecflow.plans.experiments import check_algorithms
     rows = [("a", "kmeans", '{"k": 3}'), ("b", "kmeans", '{"k": null, "K": 3, "bins": 1}'), ("c", "dbscanexact", "[1]"), ("d", "dbscanpp", '{"eps": 1.5'),
             ("e", "KMeans", "{}"), ("f", "dbscanexact", '{"minPts": 4, "eps": 0}'), ("g", "pam", None)]
     got = check_algorithms(spark.createDataFrame(rows, "experiment_name string, algorithm_name string, algorithm_params string")).collect()
     assert len(got) == 7 and {r[0]: tuple(r)[1:] for r in got} == {
-        "a": (True, [], []), "b": (False, ["k"], ["K", "bins"]), "c": (False, ["eps", "minPts"], []), "d": (False, ["minPts"], []),
+        "a": (True, [], []), "b": (False, ["k"], ["K", "bins"]), "c": (False, ["eps", "minPts"], []), "d": (False, ["eps", "minPts"], []),
         "e": (False, [], []), "f": (True, [], []), "g": (False, ["k"], [])}
