@@ -5,10 +5,12 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from vecflow.plans import prep
-from vecflow.sources.tables import is_complete, read_written
+from vecflow.plans.prep_queries import build_zone_lookup, write_zone_lookup
+from vecflow.sources.tables import is_complete, new_version, published, read_published, read_zones, write_parquet
 from vecflow.streaming import jobs
 
 
@@ -28,14 +30,38 @@ def _files(root):
 def test_prep_writes_complete_output(spark, small_dir):
     out = tempfile.mkdtemp(prefix="prep-") + "/stars"
     res = prep.prep_stars(spark, f"{small_dir}/star_sources.parquet", out)
-    assert is_complete(spark, out)
+    assert is_complete(spark, published(spark, out))
     audit = res.audit.first()
-    assert audit["kept_rows"] == read_written(spark, out).count()
+    assert audit["kept_rows"] == read_published(spark, out, "features").count()
     assert audit["input_rows"] == audit["kept_rows"] + audit["dropped_rows"]
     first = res.features.first()
     assert len(first["features"]) == 8
 
 
+def test_a_new_run_replaces_the_output_and_a_stopped_one_does_not(spark):
+    out = tempfile.mkdtemp(prefix="prep-") + "/rows"
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, out, "features")
+    for n in (5, 3):
+        audit = prep.write_prepared(spark.range(n), "rows", 7, out, dim=2).audit.first()
+        assert tuple(audit) == ("rows", 7, n, 7 - n, 2)
+        assert read_published(spark, out, "features").count() == n
+    with pytest.raises(RuntimeError), new_version(spark, out) as version:
+        write_parquet(spark.range(9), f"{version}/features")
+        raise RuntimeError("stopped")
+    assert read_published(spark, out, "features").count() == 3
+    assert read_published(spark, out, "audit").first()["kept_rows"] == 3
+
+
+def test_polygon_lookup_counts_its_zones(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="prep-")
+    lookup = read_zones(spark, write_zone_lookup(spark, small_dir, out)).collect()
+    coverage = read_published(spark, out, "coverage").first()
+    assert tuple(coverage) == (len(lookup), sum(z.lat is not None and z.lon is not None for z in lookup))
+    centres = {r.zone_id: (r.cy, r.cx) for r in build_zone_lookup(spark, small_dir).collect()}
+    assert {z.zone_id: (z.lat, z.lon) for z in lookup} == centres
+
+
 def test_monthly_prep_resumes(spark, small_dir):
     out = tempfile.mkdtemp(prefix="monthly-") + "/trips"
     first = {r["source_file"]: (r["input_rows"], r["kept_rows"]) for r in

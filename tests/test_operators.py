@@ -6,6 +6,7 @@ import json
 import math
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from vecflow.functions.columns import hash_uniform, parse_number, vector_ok
@@ -97,6 +98,18 @@ def test_read_trips_needs_files(spark, tmp_path):
         read_trips(spark, str(tmp_path / "none-*.parquet"))
 
 
+def test_read_trips_of_drifting_types(spark, tmp_path):
+    columns = "trip_id, timestamp'2024-01-02 03:04:05' tpep_pickup_datetime, 7 dolocationid, 1.5D trip_distance, 9.0D fare_amount"
+    months = ["1 passenger_count, 4 PULocationID", "1 passenger_count, 5 PULocationID", "1.0D passenger_count, 6L PULocationID", "7L PULocationID", "1.0D passenger_count, 8L PULocationID"]
+    for n, more in enumerate(months):
+        spark.range(n, n + 1).toDF("trip_id").selectExpr(*columns.split(", "), *more.split(", ")).write.parquet(str(tmp_path / f"month={n}"))
+    trips = read_trips(spark, str(tmp_path / "month=*"))
+    assert sorted((r.trip_id, r.pu_location_id, r.passenger_count) for r in trips.collect()) == [(0, 4, 1.0), (1, 5, 1.0), (2, 6, 1.0), (3, 7, None), (4, 8, 1.0)]
+    assert len(trips._jdf.queryExecution().analyzed().collectLeaves().toString().split("Relation")) - 1 == 2
+    with pytest.raises(AnalysisException):
+        read_trips(spark, str(tmp_path / "month=3"))
+
+
 def test_dataset_rules(spark):
     right = [("parquet", {"path": "p", "featureColumnName": "f"}), ("synthetic", {"numPoints": 10}), ("csv", {}), ("csv", {"numPartitions": None}), ("csv", {"sampleFraction": 1})]
     wrong = [("parquet", {"featureColumnName": "f"}), ("synthetic", {}), ("synthetic", {"numPoints": True}), ("synthetic", {"numPoints": "10"}), ("csv", [1])]

@@ -20,7 +20,7 @@ from vecflow.functions.columns import cartesian, cyclic, hour_of_day, is_number,
 from vecflow.operators.clean import all_numbers, open_interval, vector_ok
 from vecflow.operators.features import Scaling, moments, pack
 from vecflow.operators.geo import BROADCAST_MAX_ROWS, role
-from vecflow.sources.tables import STAR_COLUMNS, read_stars, read_trips, read_written, read_zones, \
+from vecflow.sources.tables import STAR_COLUMNS, new_version, read_stars, read_trips, read_written, read_zones, \
     usable_zones, write_parquet
 
 STAR_FEATURES = ("X", "Y", "Z", "pmra", "pmdec", "teff_gspphot", "logg_gspphot", "mh_gspphot")
@@ -34,13 +34,32 @@ MAX_FARE = 500.0
 
 @dataclass
 class PrepResult:
-    """Written features (read back from the files) and the audit row."""
+    """Written features and their audit row, both read back from the files. ``path`` is the
+    folder of the features."""
     features: DataFrame
     audit: DataFrame
     path: str
     scaling: Scaling | None = None
 
 
+def write_prepared(rows: DataFrame, dataset: str, n_input: int, out_path: str, scaling: Scaling | None = None,
+                   **facts: int) -> PrepResult:
+    """Write prepared rows and their audit row as the new content of ``out_path``.
+
+    The audit row has the dataset, its input rows, the kept rows as counted in the written
+    files, the dropped rows, and ``facts``. ``read_published`` reads either table later."""
+    spark = rows.sparkSession
+    with new_version(spark, out_path) as version:
+        write_parquet(rows, f"{version}/features")
+        features = read_written(spark, f"{version}/features")
+        counts = features.agg(F.count("*").alias("kept_rows")).select(
+            F.lit(dataset).alias("dataset"), F.lit(n_input).cast("bigint").alias("input_rows"), "kept_rows",
+            (F.lit(n_input) - F.col("kept_rows")).cast("bigint").alias("dropped_rows"),
+            *[F.lit(value).alias(name) for name, value in facts.items()])
+        write_parquet(counts, f"{version}/audit")
+    return PrepResult(features, spark.read.parquet(f"{version}/audit"), f"{version}/features", scaling)
+
+
 # ---------------------------------------------------------------- stars
 
 def star_kept(df: DataFrame) -> Column:
@@ -72,9 +91,8 @@ def prep_stars(spark: SparkSession, stars_path: str, out_path: str) -> PrepResul
     kept = star_kept(stars)
     n_input, measured = feats.agg(F.count("*"), moments(STAR_FEATURES, among=kept)).first()
     scaling = Scaling(tuple(measured))
-    write_parquet(feats.where(kept).select("source_id", scaling.vector().alias("features")), out_path)
-    written = read_written(spark, out_path)
-    return PrepResult(written, _audit(spark, "stars", n_input, scaling.rows), out_path, scaling)
+    rows = feats.where(kept).select("source_id", scaling.vector().alias("features"))
+    return write_prepared(rows, "stars", n_input, out_path, scaling)
 
 
 # ---------------------------------------------------------------- trips
@@ -142,9 +160,7 @@ def prep_trips(spark: SparkSession, trip_paths: Sequence[str], zones_path: str,
     n_input, measured = every.agg(F.count("*"), moments(TRIP_FEATURES, among=F.col("_kept"))).first()
     scaling = Scaling(tuple(measured))
     kept = trip_feature_rows(trips, zones, n_zones, how="inner")
-    write_parquet(kept.select("trip_id", scaling.vector().alias("features")), out_path)
-    written = read_written(spark, out_path)
-    return PrepResult(written, _audit(spark, "trips", n_input, scaling.rows), out_path, scaling)
+    return write_prepared(kept.select("trip_id", scaling.vector().alias("features")), "trips", n_input, out_path, scaling)
 
 
 # ---------------------------------------------------------------- embeddings
@@ -159,18 +175,7 @@ def clean_embeddings(spark: SparkSession, path: str, column: str, dim: int, out_
     v = col(column)
     out = raw.where(vector_ok(v, dim, reject_infinite)).select(*[col(k) for k in keep],
                                                                 v.cast("array<float>").alias("emb"))
-    write_parquet(out, out_path)
-    written = read_written(spark, out_path)
-    n_in = raw.count()
-    n_kept = written.count()
-    audit = spark.createDataFrame([(dataset, n_in, n_kept, n_in - n_kept, dim)],
-                                  "dataset string, input_rows bigint, kept_rows bigint, dropped_rows bigint, dim int")
-    return PrepResult(written, audit, out_path)
-
-
-def _audit(spark: SparkSession, dataset: str, n_in: int, n_kept: int) -> DataFrame:
-    return spark.createDataFrame([(dataset, int(n_in), int(n_kept), int(n_in) - int(n_kept))],
-                                 "dataset string, input_rows bigint, kept_rows bigint, dropped_rows bigint")
+    return write_prepared(out, dataset, raw.count(), out_path, dim=dim)
 
 
 # ---------------------------------------------------------------- monthly, resumable

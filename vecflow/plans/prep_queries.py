@@ -17,7 +17,7 @@ from vecflow.operators.features import moments, pack, standardize, unpack_positi
 from vecflow.operators.geo import polygon_centroids
 from vecflow.plans import prep
 from vecflow.session import run_dir
-from vecflow.sources.tables import STAR_COLUMNS, read_parquet_cast, read_stars, read_written, read_zones, \
+from vecflow.sources.tables import STAR_COLUMNS, new_version, read_parquet_cast, read_stars, read_written, read_zones, \
     table_path, union_trip_tables, usable_zones, write_parquet
 
 
@@ -107,14 +107,13 @@ def scan_zone_lookup(spark: SparkSession, folder: str) -> DataFrame:
 SCAN_ZONE_LOOKUP_SQL = f"with {_ZONES_SQL.strip()} select * from zones"
 
 
-def sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept trips written as snappy Parquet (replacing the folder) and read back."""
+def sink_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Kept trips written as snappy Parquet and read back, with the counts of input and written
+    rows beside them. The output replaces what ``out`` held."""
     trips = _trips(spark, folder)
     zones, n = prep.zone_points(spark, table_path(folder, "taxi_zones"))
     kept = _kept_trips(trips, zones, n).select("trip_id", "trip_distance")
-    out = run_dir(spark, "sink_roundtrip")
-    write_parquet(kept, out)
-    return read_written(spark, out)
+    return prep.write_prepared(kept, "trips", trips.count(), out or run_dir(spark, "sink_roundtrip")).features
 
 
 def _kept_trips(trips: DataFrame, zones: DataFrame, n: int) -> DataFrame:
@@ -324,9 +323,10 @@ union all select trip_id, 2, passenger_count::double from trip_records"""
 
 # ---------------------------------------------------------------- jobs
 
-def prep_stars(spark: SparkSession, folder: str) -> DataFrame:
-    """Standardized 8-feature star vectors, written and read back."""
-    res = prep.prep_stars(spark, table_path(folder, "star_sources"), run_dir(spark, "prep_stars"))
+def prep_stars(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Standardized 8-feature star vectors, written and read back. They and their audit row
+    replace what ``out`` held; without it they go to a new folder."""
+    res = prep.prep_stars(spark, table_path(folder, "star_sources"), out or run_dir(spark, "prep_stars"))
     return res.features
 
 
@@ -340,9 +340,9 @@ def _z_array_sql(cols, key) -> str:
 PREP_STARS_SQL = f"with {_KEPT_STARS_SQL} " + _z_array_sql(prep.STAR_FEATURES, "source_id")
 
 
-def prep_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Standardized 10-feature trip vectors, written and read back."""
-    res = prep.prep_trips(spark, _trip_paths(folder), table_path(folder, "taxi_zones"), run_dir(spark, "prep_trips"))
+def prep_trips(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Standardized 10-feature trip vectors, written with their audit row and read back."""
+    res = prep.prep_trips(spark, _trip_paths(folder), table_path(folder, "taxi_zones"), out or run_dir(spark, "prep_trips"))
     return res.features
 
 
@@ -357,10 +357,42 @@ PREP_TRIPS_SQL = f"with {_KEPT_TRIPS_SQL}, {_TRIP_FEATURES_SQL} " + \
     _z_array_sql(prep.TRIP_FEATURES, "trip_id").replace("from kept", "from feats")
 
 
-def clean_news_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """256-d news vectors with no null or NaN element, written as array<float>."""
+def write_zone_lookup(spark: SparkSession, folder: str, out: str) -> str:
+    """A zone lookup in CSV with a header, coordinates taken from the zone polygons (empty
+    without one), and the number of zones and of zones with coordinates beside it. Returns
+    the path of the CSV."""
+    zones = spark.read.parquet(table_path(folder, "taxi_zones")).select("locationid", "borough", "zone")
+    centroids = polygon_centroids(spark.read.parquet(table_path(folder, "zone_vertices")))
+    lookup = zones.join(centroids, F.col("locationid").try_cast("bigint") == F.col("zone_id"), "left") \
+        .select(*zones.columns, F.col("cy").alias("lat"), F.col("cx").alias("lon"))
+    with new_version(spark, out) as version:
+        lookup.write.option("header", "true").csv(f"{version}/zones.csv")
+        written = read_zones(spark, f"{version}/zones.csv")
+        write_parquet(written.agg(F.count("*").alias("total_zones"), F.count_if(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+                                  .alias("zones_with_centroid")), f"{version}/coverage")
+    return f"{version}/zones.csv"
+
+
+def prep_trips_from_polygons(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Standardized 10-feature trip vectors whose coordinates come from the zone polygons, by
+    way of a CSV lookup that other tools can read too. The lookup goes to ``zones`` and the
+    vectors with their audit row to ``trips`` below ``out``, replacing earlier ones."""
+    out = out or run_dir(spark, "polygon_trips")
+    lookup = write_zone_lookup(spark, folder, f"{out}/zones")
+    return prep.prep_trips(spark, _trip_paths(folder), lookup, f"{out}/trips").features
+
+
+_POLYGON_ZONES_SQL = f"""{_RING_EDGES_SQL},
+zones as (select try_cast(locationid as bigint) zone_id, swy/nullif(3*sw, 0) zone_lat, swx/nullif(3*sw, 0) zone_lon
+          from taxi_zones join c on c.zone_id = try_cast(locationid as bigint) where sw <> 0)"""
+
+PREP_TRIPS_FROM_POLYGONS_SQL = PREP_TRIPS_SQL.replace(_ZONES_SQL, _POLYGON_ZONES_SQL)
+
+
+def clean_news_embeddings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """256-d news vectors with no null or NaN element, written as array<float> with their audit row."""
     res = prep.clean_embeddings(spark, table_path(folder, "news_embeddings"), "embedding", 256,
-                                run_dir(spark, "news_emb"), keep=("article_id",), dataset="news")
+                                out or run_dir(spark, "news_emb"), keep=("article_id",), dataset="news")
     return res.features
 
 
@@ -372,10 +404,10 @@ def _clean_vec_sql(table, key, dim) -> str:
 CLEAN_NEWS_EMBEDDINGS_SQL = _clean_vec_sql("news_embeddings", "article_id", 256)
 
 
-def clean_image_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """512-d image vectors with no null or NaN element, written as array<float>."""
+def clean_image_embeddings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """512-d image vectors with no null or NaN element, written as array<float> with their audit row."""
     res = prep.clean_embeddings(spark, table_path(folder, "image_embeddings"), "embedding", 512,
-                                run_dir(spark, "image_emb"), keep=("image_key",), dataset="images")
+                                out or run_dir(spark, "image_emb"), keep=("image_key",), dataset="images")
     return res.features
 
 
@@ -450,11 +482,11 @@ select 'images', count(*), count(*) filter (where {_vec_ok_sql(512)}),
        count(*) - count(*) filter (where {_vec_ok_sql(512)}) from image_embeddings"""
 
 
-def monthly_trip_prep(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_trip_prep(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Trips prepared month by month into one folder per source file; input
-    and kept rows per month. A rerun with the same output skips done months."""
+    and kept rows per month. A rerun with the same ``out`` skips done months."""
     return prep.monthly_trip_prep(spark, _trip_paths(folder), table_path(folder, "taxi_zones"),
-                                  run_dir(spark, "monthly_trips"))
+                                  out or run_dir(spark, "monthly_trips"))
 
 
 MONTHLY_TRIP_PREP_SQL = f"""with {_KEPT_TRIPS_SQL.replace('''passenger_count::double passenger_count

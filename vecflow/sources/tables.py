@@ -8,9 +8,13 @@ those columns and pushes the filters of the job down to the scan.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,29 +57,46 @@ def read_stars(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _canonical(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    return df.select(*[col(src).cast(t).alias(out) for out, src, t in TRIP_SCHEMA],
-                     *[col(c) for c in extra])
+    """The used columns that ``df`` has, in their canonical types."""
+    there = {c.lower() for c in df.columns}
+    return df.select(*[col(src).cast(t).alias(out) for out, src, t in TRIP_SCHEMA if src in there],
+                     *[col(c) for c in extra if c.lower() in there])
+
+
+def _schema_groups(spark: SparkSession, files: list[str]) -> list[tuple[str, list[str]]]:
+    """Files whose columns have the same types, with their common schema.
+
+    Spark reads the footers of a whole list in one job and refuses a list whose types
+    conflict; such a list is halved. Types drift at a few points of a sorted list of monthly
+    files, so the number of jobs grows with those points, not with the files."""
+    try:
+        return [(spark.read.option("mergeSchema", "true").parquet(*files).schema.json(), files)]
+    except (Py4JJavaError, PySparkException) as error:
+        if len(files) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    half = len(files) // 2
+    return _schema_groups(spark, files[:half]) + _schema_groups(spark, files[half:])
 
 
 def read_trips(spark: SparkSession, paths: str | Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
     """Trip files whose physical types drift, in one canonical schema.
 
-    Files are grouped by their footer schema; each group is read by one scan
-    and cast, and the scans are stacked by column name. A data set of
-    hundreds of monthly files thus becomes a handful of scans instead of one
-    per file. Reading fails when no file matches.
+    Files of the same types are read by one scan and cast, and the scans are stacked by
+    column name. A data set of hundreds of monthly files thus becomes a handful of scans.
+    A file without one of the columns has nulls there. Reading fails when no file matches,
+    or when no file has a column.
     """
     plist = [paths] if isinstance(paths, str) else list(paths)
     files = _list_files(spark, plist)
     if not files:
         raise FileNotFoundError(f"no trip files match {plist}")
     groups: dict[str, list[str]] = {}
-    for f in files:
-        schema = spark.read.parquet(f).schema
-        groups.setdefault(schema.json(), []).append(f)
+    for schema, members in _schema_groups(spark, files):
+        groups.setdefault(schema, []).extend(members)
     parts = [_canonical(spark.read.schema(T.StructType.fromJson(json.loads(s))).parquet(*fs), extra)
              for s, fs in sorted(groups.items())]
-    return reduce(DataFrame.unionByName, parts)
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.select(*[out for out, _, _ in TRIP_SCHEMA], *[col(c) for c in extra])
 
 
 def _list_files(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
@@ -112,8 +133,9 @@ def union_trip_tables(recent: DataFrame, legacy: DataFrame) -> DataFrame:
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
-    """The text zone lookup with numeric id and coordinates (null where unusable)."""
-    z = spark.read.parquet(path)
+    """The text zone lookup with numeric id and coordinates (null where unusable): Parquet, or
+    CSV with a header where the path ends in ``.csv``."""
+    z = spark.read.option("header", "true").csv(path) if path.endswith(".csv") else spark.read.parquet(path)
     return z.select(F.col("locationid").try_cast("bigint").alias("zone_id"), "borough", "zone",
                     parse_number(F.col("lat")).alias("lat"), parse_number(F.col("lon")).alias("lon"))
 
@@ -159,3 +181,45 @@ def read_written(spark: SparkSession, path: str) -> DataFrame:
     if not is_complete(spark, path):
         raise FileNotFoundError(f"{path} holds no finished output")
     return spark.read.parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path``, and the path for it."""
+    hp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hp
+
+
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    fs, root = _file_system(spark, folder)
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()] if fs.exists(root) else []
+    return sorted(n for n in names if n.startswith("version-"))
+
+
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A path for tables that belong together and replace what ``folder`` held before.
+
+    The tables written below it become the content of ``folder`` when the block ends without
+    an error: one empty file marks the version as finished. Readers take the newest finished
+    version, so they see the old tables or the new ones, never a mixture, and a stopped run
+    leaves the old ones whole. Older versions stay until someone deletes them."""
+    earlier = _versions(spark, folder)
+    number = int(earlier[-1].split("-")[1]) + 1 if earlier else 1
+    version = f"{folder.rstrip('/')}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
+    yield version
+    fs, marker = _file_system(spark, f"{version}/_SUCCESS")
+    fs.createNewFile(marker)
+
+
+def published(spark: SparkSession, folder: str) -> str | None:
+    """The newest finished version below ``folder``; None if there is none."""
+    finished = (f"{folder.rstrip('/')}/{name}" for name in reversed(_versions(spark, folder)))
+    return next((path for path in finished if is_complete(spark, path)), None)
+
+
+def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of the newest finished version, refusing a folder without any."""
+    version = published(spark, folder)
+    if version is None:
+        raise FileNotFoundError(f"{folder} holds no finished output")
+    return spark.read.parquet(f"{version}/{name}")
