@@ -1,6 +1,8 @@
 """Clustering and evaluation against brute-force NumPy versions on small
 generated point sets, plus invariants between the k-medoid variants."""
 
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -281,3 +283,32 @@ def test_pairwise_distances_blocked_equals_broadcast(spark):
     D = distances(X, X)
     assert set(small) == set(blocked) == {(i, j) for i in range(len(X)) for j in range(len(X)) if i != j}
     assert all(abs(blocked[p] - small[p]) < 1e-9 and abs(small[p] - D[p]) < 1e-9 for p in small)
+
+
+def test_label_scores_of_a_small_case_by_hand(spark):
+    # centres (1, 0) and (10, 1), each point 1 away from its centre; their mean is (5.5, 0.5)
+    rows = [(0, [0.0, 0.0], "a"), (1, [2.0, 0.0], "a"), (2, [10.0, 0.0], "b"), (3, [10.0, 2.0], "b"), (4, [99.0, 99.0], None)]
+    pts = spark.createDataFrame(rows, "key long, vec array<double>, label string")
+    assert ev.davies_bouldin_value(pts) == pytest.approx(2 / 82 ** 0.5)
+    assert ev.calinski_harabasz_value(pts) == pytest.approx((4 * 82 / 4) / (4 / 2))
+    for few in (pts.where("label = 'a'"), pts.limit(0)):
+        assert ev.davies_bouldin_value(few) is None and ev.calinski_harabasz_value(few) is None
+    assert ev.calinski_harabasz_value(pts.where("key in (0, 2)")) is None
+
+
+def test_label_scores_of_very_many_labels(spark):
+    # pairs at 3k and 3k + 1: every label's mean distance is 0.5, and its neighbour is 3 away
+    k = 20_001
+    pts = spark.range(2 * k).selectExpr("id as key", "array(cast(3 * (id div 2) + id % 2 as double)) as vec", "id div 2 as label")
+    assert ev.davies_bouldin_value(pts) == pytest.approx(1 / 3)
+    assert ev.calinski_harabasz_value(pts) == pytest.approx((2 * 9 * k * (k * k - 1) / 12 / (k - 1)) / (0.5 * k / k))
+
+
+def test_evaluation_sample_is_the_smallest_hashes(spark):
+    pts = spark.range(3000).selectExpr("id % 2900 as key", "if(id % 7 = 0, null, 'x') as label")
+    keys = [r.key for r in pts.where("label is not null").collect()]
+    order = sorted(keys, key=lambda k: hashlib.md5(f"{k}:5".encode()).hexdigest())
+    for size in (1, 40, 2000, 9999):
+        assert sorted(r.key for r in ev.evaluation_sample(pts, "key", size, 5).collect()) == sorted(order[:size])
+    copies = spark.range(500).selectExpr("1L as key", "'x' as label")
+    assert ev.evaluation_sample(copies, "key", 10, 5).count() == 10

@@ -4,7 +4,7 @@ Input: a points DataFrame (key, vec array<double>, label) where a null
 label means noise. Counts and shares are plain aggregates. Silhouette is
 exact on a seeded sample whose members depend only on the key and the seed
 (md5 order), so it is the same for any partitioning. Davies-Bouldin and
-Calinski-Harabasz need per-label centroids (k vectors) and one more pass.
+Calinski-Harabasz work on one row per label, for any number of labels.
 """
 
 from __future__ import annotations
@@ -13,18 +13,23 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecflow.functions.columns import hash_hex
-from vecflow.operators.vectors import MAX_BLOCK_ROWS, broadcast, centroid_matrix, centroids, distances, \
-    map_batches, stack, weighted_sums
+from vecflow.operators.blocks import cross_blocks
+from vecflow.operators.vectors import broadcast, distances, map_batches, stack, weighted_sums
+from vecflow.session import shared_dir
 
 DEFAULT_METRICS = ("silhouette", "nClusters", "clusterSizes", "noiseFraction")
 ALL_METRICS = DEFAULT_METRICS + ("daviesBouldin", "calinskiHarabasz")
 DEFAULT_SAMPLE_SIZE = 10_000
 UNSAMPLED_LIMIT = 50_000
 DEFAULT_SEED = 42
+# Labels of one block when every label is compared with every other.
+LABEL_BLOCK = 2048
 
 
 def labelled(pts: DataFrame) -> DataFrame:
@@ -46,13 +51,32 @@ def noise_fraction(pts: DataFrame) -> DataFrame:
     return pts.agg(F.avg(F.when(F.col("label").isNull(), 1.0).otherwise(0.0)).alias("noise_fraction"))
 
 
+def _near_the_start(rows: DataFrame, h: Column, size: int) -> DataFrame:
+    """The rows with the ``size`` smallest hashes ``h`` (hex digits), and at most as many more.
+
+    Counting rows by the first digits tells where to cut; only counts leave the executors."""
+    below, prefix = 0, ""
+    while len(prefix) < 32:
+        head = F.substring(h, 1, len(prefix) + 4)
+        upto = below
+        for row in sorted(rows.where(h.startswith(prefix)).groupBy(head.alias("head")).count().collect()):
+            below, upto, prefix = upto, upto + row["count"], row["head"]
+            if upto >= size:
+                break
+        if upto < size:
+            return rows
+        rows = rows.where(head <= prefix)
+        if upto <= 2 * size:
+            break
+    return rows
+
+
 def evaluation_sample(pts: DataFrame, key: str, size: int | None = DEFAULT_SAMPLE_SIZE,
                       seed: int = DEFAULT_SEED) -> DataFrame:
     """The min(n, size) labelled points with the smallest md5('<key>:<seed>').
 
-    A top-k by hash: each task keeps its best ``size`` rows and one task
-    merges them, so the sample is exact-size and independent of the
-    partitioning. ``size=None`` means every labelled point, refused above
+    The sample is exact-size and independent of the partitioning, and no task
+    receives more than twice as many rows. ``size=None`` means every labelled point, refused above
     50,000 because the silhouette is quadratic in the sample."""
     lab = labelled(pts)
     if size is None:
@@ -60,7 +84,8 @@ def evaluation_sample(pts: DataFrame, key: str, size: int | None = DEFAULT_SAMPL
         if n > UNSAMPLED_LIMIT:
             raise ValueError(f"unsampled silhouette refused above {UNSAMPLED_LIMIT} labelled points")
         return lab
-    return lab.withColumn("_h", hash_hex(F.col(key), seed)).orderBy("_h", key).limit(size).drop("_h")
+    near = _near_the_start(lab, hash_hex(F.col(key), seed), size)
+    return near.withColumn("_h", hash_hex(F.col(key), seed)).orderBy("_h", key).limit(size).drop("_h")
 
 
 def silhouette_values(sample: DataFrame, key: str, max_rows: int = UNSAMPLED_LIMIT) -> DataFrame:
@@ -74,35 +99,28 @@ def silhouette_values(sample: DataFrame, key: str, max_rows: int = UNSAMPLED_LIM
     rows = sample.select(key, "label", "vec").limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"silhouette sample above {max_rows} points refused")
+    pos = {label: i for i, label in enumerate(sorted({r["label"] for r in rows}, key=str))}
+    rows.sort(key=lambda r: pos[r["label"]])
     keys = np.array([r[0] for r in rows], dtype=object)
-    labels = np.array([r[1] for r in rows], dtype=object)
+    sizes = np.bincount([pos[r["label"]] for r in rows], minlength=len(pos))
     X = np.array([np.asarray(r[2], dtype=np.float64) for r in rows]) if rows else np.empty((0, 0))
-    uniq = sorted(set(labels.tolist()), key=str)
-    codes = np.array([uniq.index(x) for x in labels], dtype=np.int64) if rows else np.empty(0, dtype=np.int64)
-    bc = broadcast(spark, (keys, codes, X, uniq))
+    bc = broadcast(spark, (keys, sizes, X, pos))
     key_type = dict(sample.dtypes)[key]
     label_type = dict(sample.dtypes)["label"]
     n_parts = max(1, min(len(rows) // 500 + 1, spark.sparkContext.defaultParallelism))
 
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        bkeys, bcodes, bX, buniq = bc.value
-        L = len(buniq)
+        bkeys, cnt, bX, pos = bc.value
+        L = len(pos)
         D = distances(stack(pdf["vec"], bX.shape[1]), bX)
         self_mask = pdf[key].to_numpy(dtype=object)[:, None] == bkeys[None, :]
-        D = np.where(self_mask, 0.0, D)
-        sums = np.zeros((len(pdf), L))
-        cnt = np.zeros(L)
-        for j in range(L):
-            m = bcodes == j
-            sums[:, j] = D[:, m].sum(axis=1)
-            cnt[j] = m.sum()
-        pos = {u: i for i, u in enumerate(buniq)}
+        sums = np.add.reduceat(np.where(self_mask, 0.0, D), np.cumsum(cnt) - cnt, axis=1)
         own = np.array([pos[x] for x in pdf["label"].tolist()], dtype=np.int64)
         rows_i = np.arange(len(pdf))
         s = np.zeros(len(pdf))
         if L >= 2:
             with np.errstate(divide="ignore", invalid="ignore"):
-                means = np.where(cnt[None, :] > 0, sums / cnt[None, :], np.inf)
+                means = sums / cnt[None, :]
                 a = sums[rows_i, own] / (cnt[own] - 1)
             means[rows_i, own] = np.inf
             b = means.min(axis=1)
@@ -127,58 +145,58 @@ def silhouette(pts: DataFrame, key: str, sample_size: int | None = DEFAULT_SAMPL
     return vals.agg(F.when(F.count_distinct("label") >= 2, F.avg("s")).alias("silhouette"))
 
 
-def _label_stats(pts: DataFrame):
-    """Centroids, counts and per-label sums of distances (plain and squared)
-    to the own centroid, over labelled points."""
-    lab = labelled(pts)
-    keys, C = centroid_matrix(centroids(lab.select("label", "vec"), "label"), "label")
-    if not keys:
-        return keys, C, {}, {}, {}
-    bc = broadcast(pts.sparkSession, (keys, C))
-    ltype = dict(pts.dtypes)["label"]
+def label_moments(pts: DataFrame) -> DataFrame:
+    """One row per label: label, n, centre (the mean vector) and scatter (the sum of squared
+    distances to it), in one aggregate pass over the labelled points."""
+    measured = labelled(pts).groupBy("label").agg(
+        Summarizer.metrics("count", "mean", "variance").summary(array_to_vector("vec")).alias("m"))
+    return measured.select("label", F.col("m.count").alias("n"), vector_to_array("m.mean").alias("centre"),
+                           ((F.col("m.count") - 1) * _total(vector_to_array("m.variance"))).alias("scatter"))
 
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        bkeys, bC = bc.value
-        idx = {k: i for i, k in enumerate(bkeys)}
-        X = stack(pdf["vec"], bC.shape[1])
-        own = np.array([idx[x] for x in pdf["label"].tolist()], dtype=np.int64)
-        diff = X - bC[own]
-        d2 = np.einsum("ij,ij->i", diff, diff)
-        return pd.DataFrame({"label": pdf["label"], "d": np.sqrt(d2), "d2": d2})
-
-    per = map_batches(lab.select("label", "vec"), fn, f"label {ltype}, d double, d2 double")
-    rows = per.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.sum("d").alias("sd"),
-                                    F.sum("d2").alias("sd2")).collect()
-    n = {r["label"]: r["n"] for r in rows}
-    sd = {r["label"]: r["sd"] for r in rows}
-    sd2 = {r["label"]: r["sd2"] for r in rows}
-    return keys, C, n, sd, sd2
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
 
 def davies_bouldin_value(pts: DataFrame) -> float | None:
-    keys, C, n, sd, _ = _label_stats(pts)
-    k = len(keys)
-    if k < 2:
-        return None
-    S = np.array([sd[x] / n[x] for x in keys])
-    M = distances(C, C)
-    worst = []
-    for i in range(k):
-        worst.append(max((S[i] + S[j]) / M[i, j] for j in range(k) if j != i))
-    return float(np.mean(worst))
+    """Mean over the labels of the worst (S_i + S_j) / M_ij, S being a label's mean distance to
+    its centre and M the distance of two centres; infinite where two centres are equal.
+
+    Labels meet block by block, so their number is not limited."""
+    shared_dir(pts.sparkSession)
+    centres = label_moments(pts).select("label", "centre").checkpoint()
+    gap = F.zip_with("vec", "centre", lambda x, c: (x - c) * (x - c))
+    spread = labelled(pts).select("label", "vec").join(centres, "label").groupBy("label").agg(F.avg(F.sqrt(_total(gap))).alias("spread"))
+    labels = centres.join(spread, "label").checkpoint()
+
+    def worst(one: pd.DataFrame, two: pd.DataFrame) -> pd.DataFrame:
+        apart = distances(stack(one["centre"]), stack(two["centre"]))
+        both = one["spread"].to_numpy()[:, None] + two["spread"].to_numpy()[None, :]
+        ratio = np.divide(both, apart, out=np.full_like(both, np.inf), where=apart > 0)
+        ratio[one["label"].to_numpy(dtype=object)[:, None] == two["label"].to_numpy(dtype=object)[None, :]] = -np.inf
+        return pd.DataFrame({"label": one["label"], "worst": ratio.max(axis=1)})
+
+    met = cross_blocks(labels, labels, "label", "label", worst, f"label {dict(pts.dtypes)['label']}, worst double", LABEL_BLOCK)
+    row = met.groupBy("label").agg(F.max("worst").alias("worst")).agg(F.count("*").alias("k"), F.avg("worst").alias("value")).first()
+    return row["value"] if row["k"] > 1 else None
 
 
 def calinski_harabasz_value(pts: DataFrame) -> float | None:
-    keys, C, n, _, sd2 = _label_stats(pts)
-    k = len(keys)
-    total = sum(n.values()) if n else 0
-    if k < 2 or total == k:
+    """Spread of the label centres over the spread within the labels, each by its degrees of freedom."""
+    shared_dir(pts.sparkSession)
+    labels = label_moments(pts).checkpoint()
+    if labels.limit(2).count() < 2:
+        return None
+    n = F.col("n").cast("double")
+    row = labels.agg(
+        F.count("*").alias("k"), F.sum(n).alias("n"), F.sum(n * n).alias("squares"), F.sum("scatter").alias("within"),
+        Summarizer.metrics("variance").summary(array_to_vector("centre"), n).alias("m")).first()
+    k, total = row["k"], row["n"]
+    if total == k:
         return None
-    counts = np.array([n[x] for x in keys], dtype=np.float64)
-    overall = (C * counts[:, None]).sum(axis=0) / counts.sum()
-    B = float((counts * ((C - overall) ** 2).sum(axis=1)).sum())
-    W = float(sum(sd2.values()))
-    return (B / (k - 1)) / (W / (total - k))
+    # the summary divides the weighted squares by this to get an unbiased variance
+    between = float(row["m"]["variance"].toArray().sum()) * (total - row["squares"] / total)
+    return float(np.divide(between / (k - 1), row["within"] / (total - k))) if row["within"] else float("inf")
 
 
 def _one(spark, name: str, value) -> DataFrame:
