@@ -1,6 +1,6 @@
 import re
 
-from vecflow.llm.licenses import document_licenses, find_notices
+from vecflow.llm.licenses import document_licenses, find_notices, search
 
 BASE = {b"gnu general public license": "gpl", b"apache license": "apache", b"cc by": "cc-by", b"mit license": "mit"}
 
@@ -33,3 +33,9 @@ def test_every_document_is_scanned(spark, mid_dir):
         at = [i for i, _ in found]
         assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == (n, len(at), min(at, default=None), max(at, default=None), ",".join(sorted({x for _, x in found})))
         assert set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) and 0 <= r.score <= 1
+
+
+def test_very_long_text_of_notices():
+    n = 200_000
+    counts, found = search([b"one", b"cc by " * n, b"two cc by"])
+    assert counts == [1, 2 * n, 3] and [x["word"] for x in found[1]] == list(range(0, 2 * n, 2)) and found[2][0]["word"] == 1

@@ -61,3 +61,10 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(
         [(None, 3, 3, False), (3, 3, 3, True), (3, 3, 3, True), (5, 3, 3, False), (None, 1, None, True)], key=str)
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_repeated_id_with_an_empty_text(spark):
+    text = " ".join(f"w{n}" for n in range(40))
+    rows = [(1, text), (2, text + " more"), (1, None), (1, " \n"), (3, "")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == [(1, 0, 1, True), (1, 0, 1, True), (1, 36, 1, True), (2, 37, 1, False), (3, 0, 3, True)]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import bisect
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +60,7 @@ def search(texts: list[bytes]) -> tuple[list[int], list[list[dict]]]:
         plain.append(b" %s " % b" ".join(words))
         borders.append(borders[-1] + len(plain[-1]))
     joined = b"".join(plain)
+    spaces = np.flatnonzero(np.frombuffer(joined, dtype=np.uint8) == 32)
     found: list[dict] = [{} for _ in texts]
     for phrase, label, errors, base, parts, pattern in _SEARCHES:
         for offset, part in parts:
@@ -75,7 +77,7 @@ def search(texts: list[bytes]) -> tuple[list[int], list[list[dict]]]:
                     span = None
                 if span:
                     found[text].setdefault((label, span[0]), {
-                        "label": label, "base": base and not wrong, "word": joined.count(b" ", low, span[0]), "errors": wrong,
+                        "label": label, "base": base and not wrong, "word": int(np.subtract(*np.searchsorted(spaces, (span[0], low)))), "errors": wrong,
                         "text": joined[span[0] + 1:span[1] - 1].decode(errors="replace")})
                 at = joined.find(part, at + 1)
     return counts, [sorted(x.values(), key=lambda n: (n["word"], n["label"])) for x in found]

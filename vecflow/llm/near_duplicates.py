@@ -230,7 +230,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     sized = classes.join(close, "id").select("id", "component", "n_shingles")
     sizes = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).where("id is not null")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).where(F.col("id").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     links = _sides(texts.join(sized.join(sizes, "component").drop("n_shingles"), "id"), "component", "blocks") \
         .repartition("component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(_join_similar, "a long, b long").checkpoint()
     final = classes.select("set_key", "id").join(components(links), "id", "left").select("set_key", F.coalesce("component", "id").alias("group_id"))
