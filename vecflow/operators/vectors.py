@@ -152,21 +152,3 @@ def weighted_sums(pts: DataFrame, group: str, weight: str | None = None, group_t
 
     part = map_batches(pts.select(*cols), fn, f"{group} {gtype}, pos int, wsum double, w double")
     return part.groupBy(group, "pos").agg(F.sum("wsum").alias("wsum"), F.sum("w").alias("w"))
-
-
-def centroids(pts: DataFrame, group: str, weight: str | None = None) -> DataFrame:
-    """Weighted mean vector of each group in long form: group, pos, value."""
-    s = weighted_sums(pts, group, weight)
-    return s.select(group, "pos", (F.col("wsum") / F.col("w")).alias("value"))
-
-
-def centroid_matrix(long: DataFrame, group: str, max_rows: int = MAX_BLOCK_ROWS) -> tuple[list, np.ndarray]:
-    """Long centroids gathered as (group keys sorted, matrix). Bounded by k."""
-    rows = long.groupBy(group).agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("c")) \
-        .limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} centroids refused")
-    rows = sorted(rows, key=lambda r: (r[0] is None, r[0]))
-    keys = [r[0] for r in rows]
-    mat = np.array([[e["value"] for e in r["c"]] for r in rows], dtype=np.float64) if rows else np.empty((0, 0))
-    return keys, mat
