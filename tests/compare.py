@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("trip_records", "trip_records_legacy", "taxi_zones", "zone_vertices", "star_sources", "news_embeddings",
-          "image_embeddings", "experiment_plan", "run_reports")
+          "image_embeddings", "experiment_plan", "run_reports", "trip_groups", "weighted_plan")
 
 
 def duck(folder: str):

@@ -16,10 +16,10 @@ from pyspark import StorageLevel
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecflow.operators.vectors import broadcast, distances, map_batches, nearest_two, stack
+from vecflow.operators.vectors import broadcast, collect_block, distances, map_batches, nearest_two, stack
 
 
 def _round_sums(pts: DataFrame, C: np.ndarray, weight: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -53,6 +53,24 @@ def _round_sums(pts: DataFrame, C: np.ndarray, weight: str | None) -> tuple[np.n
     return S, W
 
 
+def unit(vec: Column) -> Column:
+    """A vector divided by its Euclidean length."""
+    length = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda total, x: total + x * x))
+    return F.transform(vec, lambda x: x / length)
+
+
+def first_vectors(pts: DataFrame, key: str, k: int) -> np.ndarray:
+    """Vectors of the k smallest distinct keys, smallest first.
+
+    Each batch passes on its own k at most, so the table is not shuffled to find repeated keys."""
+    def least(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.drop_duplicates(key).sort_values(key).head(k)
+
+    rows = pts.select(key, "vec").where(F.col(key).isNotNull())
+    few = map_batches(rows, least, f"{key} {dict(pts.dtypes)[key]}, vec array<double>").dropDuplicates([key])
+    return collect_block(few.orderBy(key).limit(k), key, max_rows=k, order=[key])[1]
+
+
 def lloyd(pts: DataFrame, key: str, start: np.ndarray, rounds: int, weight: str | None = None,
           metric: str = "euclidean") -> tuple[DataFrame, np.ndarray]:
     """Lloyd k-means from fixed start centres (ids 0..k-1 in row order).
@@ -62,15 +80,25 @@ def lloyd(pts: DataFrame, key: str, start: np.ndarray, rounds: int, weight: str
     without points stays. Stops early when the centres no longer move, which
     gives the same result as running all rounds. Returns the final
     assignment (key, cluster, d2 = squared distance) and the centres.
+
+    With the metric ``cosine`` only directions count (spherical k-means): points and centres
+    are taken at length 1, where d2 is 2 - 2 * cosine similarity. Points must not be all 0, and
+    a centre whose points add up to 0 stays. Manhattan distance needs medians instead of means:
+    see :func:`vecflow.operators.medians.kmedians`.
     """
-    if metric != "euclidean":
-        raise ValueError("Lloyd k-means is defined for the euclidean distance only")
-    cached = pts.select(key, "vec", *([weight] if weight else [])).persist(StorageLevel.MEMORY_AND_DISK)
+    if metric not in ("euclidean", "cosine"):
+        raise ValueError(f"Lloyd k-means is not defined for the {metric} distance")
+    vec = unit(F.col("vec")).alias("vec") if metric == "cosine" else F.col("vec")
+    cached = pts.select(key, vec, *([weight] if weight else [])).persist(StorageLevel.MEMORY_AND_DISK)
     C = np.array(start, dtype=np.float64)
+    if metric == "cosine" and len(C):
+        C /= np.linalg.norm(C, axis=1, keepdims=True)
     try:
         for _ in range(rounds):
             S, W = _round_sums(cached, C, weight)
             new = C.copy()
+            if metric == "cosine":
+                W = np.linalg.norm(S, axis=1)
             nz = W > 0
             new[nz] = S[nz] / W[nz, None]
             if np.array_equal(new, C):

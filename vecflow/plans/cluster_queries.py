@@ -248,6 +248,13 @@ def kmeans_lloyd(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def image_spherical_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Images grouped by the direction of their vectors (k 8, 10 rounds), each with the cosine similarity to its centre."""
+    pts = image_points(spark, folder, once_per_key=True).where(F.exists("vec", lambda x: x != 0))
+    out, _ = lloyd(pts, "image_key", _start(pts, "image_key", 8), 10, metric="cosine")
+    return out.select("image_key", "cluster", (1 - F.col("d2") / 2).alias("similarity"))
+
+
 def weighted_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Pixel-weighted Lloyd k-means (k 8, 5 rounds) over image rows, one row
     per distinct image_key."""
