@@ -64,38 +64,45 @@ class Seeds:
         return likely[hit], at[hit]
 
 
-def _count_seeds(docs: DataFrame, seeds: Seeds) -> np.ndarray:
-    """How often each shingle occurs in all documents."""
+def _count_seeds(docs: DataFrame, seeds: list[Seeds]) -> list[np.ndarray]:
+    """How often each shingle occurs in all documents, for seeds of several sizes in one scan."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds.shingles), dtype=np.int64)
+        total = [np.zeros(len(s.shingles), dtype=np.int64) for s in seeds]
         for batch in batches:
             for piece in w.pieces(batch, "text"):
-                _, which = seeds.find(w.split_words(piece.column("text"), w.ALNUM).hashes)
-                total += np.bincount(which, minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["seed", "n"])
-
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(len(seeds.shingles), dtype=np.int64)
-    out[counted["seed"].to_numpy(dtype=np.int64)] = counted["n"].to_numpy(dtype=np.int64)
+                hashes = w.split_words(piece.column("text"), w.ALNUM).hashes
+                for k, s in enumerate(seeds):
+                    total[k] += np.bincount(s.find(hashes)[1], minlength=len(total[k]))
+        for k, counts in enumerate(total):
+            seen = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(seen), k)), pa.array(seen), pa.array(counts[seen])], names=["k", "seed", "n"])
+
+    out = [np.zeros(len(s.shingles), dtype=np.int64) for s in seeds]
+    if seeds:
+        counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "k long, seed long, n long").groupBy("k", "seed").agg(F.sum("n").alias("n")).toPandas()
+        for k, rows in counted.groupby("k"):
+            out[k][rows["seed"].to_numpy()] = rows["n"].to_numpy()
     return out
 
 
 class Group:
     """Windows of the same number of words, each filed under its rarest shingle."""
 
-    def __init__(self, docs: DataFrame, items: np.ndarray, words: np.ndarray):
-        size = min(SHINGLE, words.shape[1])
-        runs = np.stack([w.join_hashes(row, size) for row in words])
-        every = Seeds(size, np.unique(runs))
-        rarity = _count_seeds(docs, every)
-        self.place = rarity[np.searchsorted(every.shingles, runs)].argmin(axis=1)
-        rarest = runs[np.arange(len(runs)), self.place]
+    def __init__(self, items: np.ndarray, words: np.ndarray):
+        self.size = min(SHINGLE, words.shape[1])
+        self.items, self.words = items, words
+        self.runs = np.stack([w.join_hashes(row, self.size) for row in words])
+
+    def file(self, every: Seeds, rarity: np.ndarray) -> None:
+        """File the windows by how often the shingles occur."""
+        self.place = rarity[np.searchsorted(every.shingles, self.runs)].argmin(axis=1)
+        rarest = self.runs[np.arange(len(self.runs)), self.place]
         order = np.argsort(rarest, kind="stable")
-        self.items, self.words, self.place = items[order], words[order], self.place[order]
-        self.seeds = Seeds(size, np.unique(rarest))
+        self.items, self.words, self.place = self.items[order], self.words[order], self.place[order]
+        self.seeds = Seeds(self.size, np.unique(rarest))
         self.first = np.searchsorted(rarest[order], self.seeds.shingles)
         self.count = np.diff([*self.first, len(order)])
+        del self.runs
 
     def find(self, found: w.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, first word (counted over all texts) and window number of every occurrence."""
@@ -114,6 +121,16 @@ class Group:
         return text[same], start[same], window[same]
 
 
+def _file_all(docs: DataFrame, groups: list[Group]) -> None:
+    """File the windows of all groups, after one scan that counts their shingles."""
+    sizes = sorted({g.size for g in groups})
+    every = [Seeds(size, np.unique(np.concatenate([g.runs.ravel() for g in groups if g.size == size]))) for size in sizes]
+    rarity = _count_seeds(docs, every)
+    for group in groups:
+        k = sizes.index(group.size)
+        group.file(every[k], rarity[k])
+
+
 def _merge(spans: list[tuple[int, int]]) -> list[dict]:
     """Sorted spans without overlaps."""
     out: list[dict] = []
@@ -145,8 +162,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: Sequence[str] | N
         last = n == n_blocks - 1
         rows = windows.where(F.pmod(F.xxhash64("words"), F.lit(n_blocks)) == n).toPandas()
         lengths = rows["words"].str.len().to_numpy() // 8 if len(rows) else np.zeros(0, dtype=np.int64)
-        groups = [Group(texts, rows["item_id"].to_numpy(dtype=object)[lengths == size],
+        groups = [Group(rows["item_id"].to_numpy(dtype=object)[lengths == size],
                         np.frombuffer(b"".join(rows["words"][lengths == size]), dtype=np.uint64).reshape(-1, size)) for size in np.unique(lengths)]
+        _file_all(texts, groups)
 
         def find(batches: Iterator[pa.RecordBatch], groups: list[Group] = groups, last: bool = last) -> Iterator[pa.RecordBatch]:
             for batch in batches:
