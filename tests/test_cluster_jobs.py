@@ -128,3 +128,26 @@ def test_medoids_and_topics(spark, folder):
     assert agreement["kmeans", "medoids"].n_points == len(news)
     assert agreement["medoids", "topic"].n_points == news["label"].notna().sum()
     assert all(-1 <= r.adjusted_rand <= 1 for r in agreement.values())
+
+
+def test_news_choose_k(spark, folder):
+    news = duck(folder).sql(f"with {cq.NEWS_POINTS_SQL} select * from pts order by article_id").df()
+    X = np.stack(news["vec"])
+    start, near = [0], ((X - X[0]) ** 2).sum(axis=1)
+    while len(start) < min(20, len(X)):
+        start.append(int(near.argmax()))
+        near = np.minimum(near, ((X - X[start[-1]]) ** 2).sum(axis=1))
+    rows = cq.news_choose_k(spark, folder).collect()
+    assert [r.k for r in rows] == [k for k in range(2, 21, 2) if k <= len(X)]
+    for r in rows:
+        labels, d2, _ = rounds(X, X[start[:r.k]], 10)
+        used = np.unique(labels)
+        centres = np.array([X[labels == c].mean(axis=0) for c in used])
+        own = ((X - centres[np.searchsorted(used, labels)]) ** 2).sum(axis=1)
+        spread = np.array([np.sqrt(own[labels == c]).mean() for c in used])
+        apart = np.sqrt(((centres[:, None] - centres[None]) ** 2).sum(axis=2))
+        np.fill_diagonal(apart, np.inf)
+        total = ((X - X.mean(axis=0)) ** 2).sum()
+        assert (r.n_clusters, -1 <= r.silhouette <= 1) == (len(used), True)
+        assert np.allclose((r.cost, r.davies_bouldin, r.calinski_harabasz),
+                           (d2.sum(), ((spread[:, None] + spread) / apart).max(axis=1).mean(), (total - own.sum()) / (len(used) - 1) / (own.sum() / (len(X) - len(used)))))

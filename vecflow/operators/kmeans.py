@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from vecflow.operators.vectors import broadcast, collect_block, distances, map_batches, nearest_two, stack
 
 
-def _round_sums(pts: DataFrame, C: np.ndarray, weight: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted sums and weights per nearest centre after one assignment."""
+def _round_sums(pts: DataFrame, C: np.ndarray, weight: str | None, fits: Sequence[slice] = (slice(None),)) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted sums and weights per nearest centre after one assignment. ``fits`` are the rows of C that
+    belong together: every point joins one centre of each."""
     spark = pts.sparkSession
     bc = broadcast(spark, C)
     k, dim = C.shape
@@ -33,10 +34,13 @@ def _round_sums(pts: DataFrame, C: np.ndarray, weight: str | None) -> tuple[np.n
         cm = bc.value
         X = stack(pdf["vec"], cm.shape[1])
         w = pdf[weight].to_numpy(dtype=np.float64) if weight else np.ones(len(pdf))
-        lab = np.argmin(distances(X, cm, "sqeuclidean"), axis=1)
+        apart = distances(X, cm, "sqeuclidean")
         sums = np.zeros((cm.shape[0], cm.shape[1]))
-        np.add.at(sums, lab, X * w[:, None])
-        wsum = np.bincount(lab, weights=w, minlength=cm.shape[0])
+        wsum = np.zeros(cm.shape[0])
+        for fit in fits:
+            lab = (fit.start or 0) + np.argmin(apart[:, fit], axis=1)
+            np.add.at(sums, lab, X * w[:, None])
+            wsum += np.bincount(lab, weights=w, minlength=cm.shape[0])
         used = np.nonzero(wsum > 0)[0]
         return pd.DataFrame({"cluster": used.astype(np.int32), "w": wsum[used],
                              "s": [sums[j] for j in used]})
@@ -111,6 +115,33 @@ def lloyd(pts: DataFrame, key: str, start: np.ndarray, rounds: int, weight: str
         cached.unpersist(blocking=False)
 
 
+def farthest_first(pts: DataFrame, key: str, k: int) -> np.ndarray:
+    """Start centres far from each other: the vector of the smallest key, then again and again the one
+    farthest from its nearest centre so far (ties to the smaller key). At most as many as there are points."""
+    centres = first_vectors(pts, key, 1)
+    for _ in range(1, min(k, pts.limit(k).count())):
+        def farthest(rows: pd.DataFrame, centres: np.ndarray = centres) -> pd.DataFrame:
+            return rows.assign(gap=distances(stack(rows["vec"]), centres, "sqeuclidean").min(axis=1)).sort_values(["gap", key], ascending=[False, True]).head(1)
+
+        far = map_batches(pts.select(key, "vec"), farthest, f"{key} {dict(pts.dtypes)[key]}, vec array<double>, gap double")
+        centres = np.vstack([centres, far.orderBy(F.desc("gap"), key).first()["vec"]])
+    return centres
+
+
+def lloyd_together(pts: DataFrame, starts: Sequence[np.ndarray], rounds: int) -> list[np.ndarray]:
+    """Centres of several Lloyd fits over the same points. A round of all fits is one pass over the points."""
+    ends = np.cumsum([len(start) for start in starts])
+    fits = [slice(end - len(start), end) for end, start in zip(ends.tolist(), starts)]
+    C = np.concatenate(starts).astype(np.float64)
+    for _ in range(rounds):
+        S, W = _round_sums(pts, C, None, fits)
+        new = np.where(W[:, None] > 0, S / np.maximum(W, 1)[:, None], C)
+        if np.array_equal(new, C):
+            break
+        C = new
+    return [C[fit] for fit in fits]
+
+
 def _ml_input(pts: DataFrame, key: str, weight: str | None) -> DataFrame:
     cols = [F.col(key), array_to_vector(F.col("vec")).alias("features")]
     if weight:

@@ -5,14 +5,17 @@ results in SQL over views named like the tables."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecflow.operators import evaluate as ev
 from vecflow.operators.coreset import lightweight_coreset
-from vecflow.operators.kmeans import bisecting_kmeans_ml, kmeans_ml, lloyd
+from vecflow.operators.kmeans import bisecting_kmeans_ml, farthest_first, kmeans_ml, lloyd, lloyd_together
 from vecflow.operators.blocks import cross_blocks
 from vecflow.operators.vectors import (MAX_BLOCK_ROWS, broadcast, collect_block, distances, map_batches, nearest_two,
                                       stack)
@@ -248,6 +251,37 @@ def kmeans_lloyd(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def news_choose_k(spark: SparkSession, folder: str, numbers: tuple[int, ...] = tuple(range(2, 21, 2)), parallel_runs: int = 4) -> DataFrame:
+    """Quality of k-means clusterings of the news for a range of k, to choose the number of clusters.
+
+    All fits run together, from the first k of one list of start centres far from each other."""
+    schema = "k int, n_clusters bigint, cost double, silhouette double, davies_bouldin double, calinski_harabasz double"
+    pts = news_points(spark, folder).select("article_id", "vec").persist(StorageLevel.MEMORY_AND_DISK)
+    start = farthest_first(pts, "article_id", max(numbers))
+    numbers = tuple(k for k in numbers if k <= len(start))
+    if not numbers:
+        return spark.createDataFrame([], schema)
+    fits = lloyd_together(pts, [start[:k] for k in numbers], 10)
+
+    def label(rows: pd.DataFrame) -> pd.DataFrame:
+        apart = [distances(stack(rows["vec"]), centres, "sqeuclidean") for centres in fits]
+        return rows.assign(labels=list(np.stack([d.argmin(axis=1) for d in apart], axis=1)), d2=list(np.stack([d.min(axis=1) for d in apart], axis=1)))
+
+    labelled = map_batches(pts, label, "article_id bigint, vec array<double>, labels array<bigint>, d2 array<double>").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def score(at: int) -> tuple:
+        own = labelled.select("article_id", "vec", F.col("labels")[at].cast("string").alias("label"), F.col("d2")[at].alias("d2"))
+        n, cost = own.agg(F.count_distinct("label"), F.sum("d2")).first()
+        return numbers[at], n, cost, ev.silhouette(own, "article_id").first()[0], ev.davies_bouldin_value(own), ev.calinski_harabasz_value(own)
+
+    try:
+        with ThreadPoolExecutor(parallel_runs) as pool:
+            return spark.createDataFrame(list(pool.map(score, range(len(numbers)))), schema)
+    finally:
+        labelled.unpersist()
+        pts.unpersist()
+
+
 def image_spherical_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Images grouped by the direction of their vectors (k 8, 10 rounds), each with the cosine similarity to its centre."""
     pts = image_points(spark, folder, once_per_key=True).where(F.exists("vec", lambda x: x != 0))
