@@ -85,3 +85,11 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(empty, tokens.read_vocabulary()).count() == 0
     assert token_matrices(empty, tokens.read_vocabulary()).count() == 0
+
+
+def test_windows_hold_the_ids_of_their_documents(spark, texts, expected):
+    got = collections.defaultdict(bytes)
+    for r in pack_documents(table(spark, texts, 3), tokens.read_vocabulary()).orderBy("doc_id", "start").collect():
+        assert len(r.ids) == 4 * r.length
+        got[r.doc_id] += r.ids
+    assert [got[n] for n in range(len(texts))] == [np.array([*ids, 1], dtype="<u4").tobytes() for ids in expected]

@@ -46,7 +46,7 @@ class Packer:
     def _emit(self, window: list) -> None:
         offset = 0
         for doc_id, start, total, ids in window:
-            self.rows.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes()), total, self.next_sequence, offset, None))
+            self.rows.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes()), total, self.next_sequence, offset, ids.tobytes()))
             offset += len(ids)
         self.next_sequence += 1
 
@@ -103,8 +103,9 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, end_id: int = 1) -> DataF
     """Pieces of documents and their places in windows of ``WINDOW`` tokens.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns one row per
-    piece: doc_id, start (the document's ids before it), length, ids_crc32 (of the ids
-    as little-endian 32-bit numbers), doc_tokens, sequence_id and offset there. A null
+    piece: doc_id, start (the document's ids before it), length, ids_crc32 (of ``ids``),
+    doc_tokens, sequence_id, offset there and ids, the token ids of the piece as
+    little-endian 32-bit numbers: a window is its pieces' ids, in the order of offset. A null
     or empty text has one token, ``end_id``. Rows that repeat a doc_id, or lack one, are
     packed as documents of their own. An empty table gives no rows."""
 
@@ -131,9 +132,9 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, end_id: int = 1) -> DataF
     packed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, SCHEMA)
     group = F.floor(F.spark_partition_id() / PARTITIONS_MERGED).cast("long")
     routed = packed.withColumn("route", F.when(F.col("sequence_id").isNull(), -1 - group).otherwise(F.col("sequence_id")))
-    return routed.repartition("route").drop("route").mapInArrow(merge, SCHEMA).drop("ids")
+    return routed.repartition("route").drop("route").mapInArrow(merge, SCHEMA)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into windows."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), tokens.read_vocabulary())
+    """Where the pieces of all documents lie in windows, with a checksum in place of their ids."""
+    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), tokens.read_vocabulary()).drop("ids")
