@@ -52,3 +52,26 @@ def test_every_star_joins_its_nearest_medoid(spark, small_dir):
     wanted = np.bincount(apart.argmin(axis=1), minlength=8)
     assert len(got) == 8 and got.sort_values("medoid").n_stars.tolist() == wanted.tolist()
     assert (got.n_stars * got.mean_distance).sum() == pytest.approx(apart.min(axis=1).sum())
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("fast", [False])
+def test_scores_of_swaps_copy_no_points(spark, fast):
+    x = np.random.default_rng(10).normal(size=(70, 20))
+    points = frame(spark, x)
+    found = md.swap_deltas(points, "key", md.fetch(points, "key", [3, 5]), points, fast, block_rows=16)
+    assert "CoGroup" not in plan_of(found)
+    apart = distances(x, x)
+    for row in found.collect():
+        after = apart[:, [row["candidate"], 8 - row["medoid"]]].min(axis=1).sum()
+        assert row["delta"] == pytest.approx(after - apart[:, [3, 5]].min(axis=1).sum())
+
+
+def test_distances_of_nearby_points_keep_their_digits():
+    x = np.random.default_rng(11).normal(size=(6, 64)) + 1000
+    near = x + 1e-6
+    assert np.allclose(np.diag(distances(x, near)), np.sqrt(((x - near) ** 2).sum(axis=1)), rtol=1e-12, atol=0)
+    assert (np.diag(distances(x, x)) == 0).all()
