@@ -58,7 +58,7 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("fast", [False])
+@pytest.mark.parametrize("fast", [True, False])
 def test_scores_of_swaps_copy_no_points(spark, fast):
     x = np.random.default_rng(10).normal(size=(70, 20))
     points = frame(spark, x)
