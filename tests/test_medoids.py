@@ -58,6 +58,16 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_alternate_moves_medoids_until_they_stay(spark):
+    x = np.random.default_rng(9).normal(size=(80, 20))
+    apart, wanted, before = distances(x, x), [0, 1, 2], None
+    while wanted != before:
+        before, near = wanted, apart[:, wanted].argmin(axis=1)
+        wanted = sorted(int(own[apart[np.ix_(own, own)].sum(axis=0).argmin()]) for own in (np.flatnonzero(near == j) for j in range(3)))
+    points = frame(spark, x)
+    assert md.alternate(points, "key", md.fetch(points, "key", [0, 1, 2])).ids.tolist() == wanted
+
+
 @pytest.mark.parametrize("fast", [True, False])
 def test_scores_of_swaps_copy_no_points(spark, fast):
     x = np.random.default_rng(10).normal(size=(70, 20))
