@@ -58,6 +58,17 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_medoids_of_groups_copy_no_points(spark):
+    x = np.random.default_rng(8).normal(size=(90, 20))
+    points = frame(spark, x).selectExpr("key", "vec", "key % 2 as half")
+    found = md.group_medoids(points, "key", "half", block_rows=16)
+    assert "Generate" not in plan_of(found) and "CoGroup" not in plan_of(found)
+    for row in found.collect():
+        own = np.arange(row["half"], 90, 2)
+        sums = distances(x[own], x[own]).sum(axis=0)
+        assert row["medoid"] == own[sums.argmin()] and row["cost"] == pytest.approx(sums.min())
+
+
 def test_alternate_moves_medoids_until_they_stay(spark):
     x = np.random.default_rng(9).normal(size=(80, 20))
     apart, wanted, before = distances(x, x), [0, 1, 2], None
