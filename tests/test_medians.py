@@ -1,7 +1,7 @@
 import numpy as np
 
 from vecflow.operators.kmeans import first_vectors, lloyd
-from vecflow.operators.medians import group_medians, kmedians, value_bounds
+from vecflow.operators.medians import group_medians, kmedians, nearest_centre, packed, value_bounds
 
 
 def table(spark, X, parts=3):
@@ -21,6 +21,16 @@ def test_medians_of_groups(spark):
     assert np.isnan(got[[2, 4, 6]]).all()
 
 
+def test_medians_of_packed_vectors(spark):
+    X = np.random.default_rng(5).normal(size=(400, 3))
+    blocks, centres = packed(table(spark, X), "vec"), X[:4]
+    groups = np.abs(X[:, None] - centres).sum(axis=2).argmin(axis=1)
+    assert blocks.count() <= 3
+    got, sizes = group_medians(blocks, "vec", nearest_centre(centres), 4, value_bounds(blocks, "vec", 3))
+    assert sizes.tolist() == np.bincount(groups).tolist()
+    assert np.array_equal(got, [np.median(X[groups == g], axis=0) for g in range(4)])
+
+
 def test_kmedians_by_hand(spark):
     points = table(spark, [[0, 0], [10, 10], [1, 0], [2, 9], [11, 10], [90, 12]])
     labels, centres = kmedians(points, "key", np.array([[0.0, 0.0], [10.0, 10.0], [500.0, 0.0]]), 5)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from vecflow.operators.coreset_tree import merged_coreset
 from vecflow.operators.features import Scaling, moments, pack
 from vecflow.operators.kmeans import first_vectors, lloyd
-from vecflow.operators.medians import group_medians, kmedians, nearest_centre, value_bounds
+from vecflow.operators.medians import group_medians, kmedians, nearest_centre, packed, value_bounds
 from vecflow.operators.vectors import nearest_two
 from vecflow.plans import prep
 from vecflow.plans.prep_queries import prep_trips
@@ -38,7 +39,9 @@ def trip_kmedians(spark: SparkSession, folder: str) -> DataFrame:
     schema = "cluster int, median_distance double, median_fare double"
     if not len(centres):
         return found.join(spark.createDataFrame([], schema), "cluster")
-    raw, _ = group_medians(points, "raw", nearest_centre(centres), len(centres), value_bounds(points, "raw", len(prep.TRIP_FEATURES)))
+    both = packed(points, "raw", "vec").persist(StorageLevel.MEMORY_AND_DISK)
+    raw, _ = group_medians(both, "raw", nearest_centre(centres), len(centres), value_bounds(both, "raw", len(prep.TRIP_FEATURES)))
+    both.unpersist()
     distance, fare = (prep.TRIP_FEATURES.index(name) for name in ("trip_distance", "fare_amount"))
     middle = spark.createDataFrame([(c, float(row[distance]), float(row[fare])) for c, row in enumerate(raw)], schema)
     return found.join(F.broadcast(middle), "cluster").select("cluster", "n_trips", "cost", "median_distance", "median_fare")
