@@ -151,3 +151,10 @@ def test_news_choose_k(spark, folder):
         assert (r.n_clusters, -1 <= r.silhouette <= 1) == (len(used), True)
         assert np.allclose((r.cost, r.davies_bouldin, r.calinski_harabasz),
                            (d2.sum(), ((spread[:, None] + spread) / apart).max(axis=1).mean(), (total - own.sum()) / (len(used) - 1) / (own.sum() / (len(X) - len(used)))))
+
+
+def test_choice_of_k_scores_one_small_sample(spark, folder, monkeypatch):
+    draw, score, sizes = cq.ev.evaluation_sample, cq.ev.silhouette, []
+    monkeypatch.setattr(cq.ev, "evaluation_sample", lambda rows, key, *rest: draw(rows, key, 7))
+    monkeypatch.setattr(cq.ev, "silhouette", lambda rows, key: sizes.append(rows.count()) or score(rows, key))
+    assert cq.news_choose_k(spark, folder, (2, 3)).count() == 2 and sizes == [7, 7]
