@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from vecflow.operators import medoids as md
+from vecflow.operators.blocks import pack
 from vecflow.operators.vectors import distances
 from vecflow.plans.medoid_queries import star_typical_medoids
 from vecflow.plans.prep_queries import prep_stars
@@ -96,3 +97,12 @@ def test_distances_of_nearby_points_keep_their_digits():
     near = x + 1e-6
     assert np.allclose(np.diag(distances(x, near)), np.sqrt(((x - near) ** 2).sum(axis=1)), rtol=1e-12, atol=0)
     assert (np.diag(distances(x, x)) == 0).all()
+
+
+def test_blocks_keep_every_digit_in_as_few_bytes_as_it_takes(spark):
+    x = np.random.default_rng(12).normal(size=(50, 20))
+    for values, width in ((x.astype(np.float32).astype(np.float64), 4), (x, 8)):
+        blocks = pack(frame(spark, values), "key", block_rows=16).collect()
+        assert sum(len(b["x"]) for b in blocks) == values.size * width
+        found = {n: v for b in blocks for n, v in zip(np.frombuffer(b["ids"]).view("i8"), np.frombuffer(b["x"], f"f{b['width']}").reshape(-1, 20))}
+        assert all((found[n] == values[n]).all() for n in range(50))
