op10: shuffle only texts with personal data

Symptom: every document's text was shuffled to meet its surrogates, also where it holds no personal data.
Evidence: over 0.10 GB of documents 116 MB were shuffled, 115 MB of them texts; 3,229 of 51,282 texts hold personal data.
Fix: texts with personal data are written once and joined with their surrogates, the others pass by unchanged; the search for personal data no longer tries every form within words, which pays for looking at the texts a second time.
Effect: at 0.6 GB of input CPU 1157 -> 939 s, shuffle 0.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.29 GB, longest task 73 -> 33 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 8320 -> 6892 s, shuffle 7.07 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.86 GB, longest task 169 -> 75 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 454 -> 416 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.38 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -19,7 +19,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vecflow.session import shared_dir
+from vecflow.session import run_dir, shared_dir
 
 _MEN = "Mr|Herr|Monsieur|Señor|Sr|Господин|Κύριος"
 _WOMEN = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία"
@@ -33,7 +33,8 @@ _IP = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}"
 _ADDRESS = r"A-Za-z0-9._%+\-"
 
 #: Each form starts where no longer run of its characters does, so that long runs are read once.
-PATTERN = "|".join([
+#: None starts after a Latin letter; said once for all, it spares trying every form within words.
+PATTERN = "(?<![A-Za-z])(?:" + "|".join([
     rf"(?<![{_ADDRESS}])[{_ADDRESS}]++@[A-Za-z0-9\-]++(?:\.[A-Za-z0-9\-]++)++",
     rf"(?<![\w.]){_IP}(?![\w]|\.\d)",
     rf"(?<![\w:.])(?=[A-Fa-f:]*\d){_IP6}(?![\w:])",
@@ -45,7 +46,7 @@ PATTERN = "|".join([
     r"(?<![\w.\-])\d{3}-\d{2}-\d{4}(?!\w|-\d)",
     r"(?<![\w.\-])\d(?:[ \-]?\d){12,18}(?!\w|-\d)",
     rf"(?<!\p{{L}}){_TITLE}(?: {_NAME}){{1,3}}",
-])
+]) + ")"
 
 #: Share of the numbers of a length and first digit from which on too few are left to draw from,
 #: and how many of them exchange their forms in one task, about.
@@ -164,11 +165,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     ``key`` decides the surrogates and has to stay secret. A null text stays null and a text
     without personal data stays as it is, with n_replaced 0. Rows may repeat and doc_id may be null."""
-    rest = docs.drop("n_replaced")
+    rest, target = docs.drop("n_replaced"), run_dir(docs.sparkSession, "personal")
     row = F.xxhash64("doc_id", "text")
     found = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
-    atoms = docs.select(row.alias("row"), F.explode(F.array_distinct(F.flatten(F.transform(found, _atoms)))).alias("atom"))
-    atoms = atoms.checkpoint() if shared_dir(docs.sparkSession) else atoms
+    # only texts with personal data have to meet their surrogates; the others never leave their partition
+    concerned = F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))
+    rest.where(concerned).write.parquet(target)
+    personal = docs.sparkSession.read.schema(rest.schema).parquet(target)
+    atoms = personal.select(row.alias("row"), F.explode(F.array_distinct(F.flatten(F.transform(found, _atoms)))).alias("atom"))
+    atoms = atoms.checkpoint()
     surrogates = assign_surrogates(atoms.select("atom").distinct(), key)
     by_row = atoms.distinct().join(surrogates, "atom").groupBy(F.col("row").alias("_row")) \
         .agg(F.map_from_entries(F.collect_list(F.struct("atom", "surrogate"))).alias("_surrogates"))
@@ -178,13 +183,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     surnames = F.transform(F.filter(named, lambda e: e["key"].startswith("surname ")), word)
     single = F.filter(named, lambda e, k: e["key"].startswith("surname ") | ~(F.array_contains(surnames, word(e)) | F.array_contains(F.transform(F.slice(named, 1, k), word), word(e))))
     by_row = by_row.withColumn("_names", F.map_from_entries(F.transform(single, lambda e: F.struct(word(e), e["value"]))))
-    joined = rest.withColumn("_row", row).join(by_row, "_row", "left")
+    joined = personal.withColumn("_row", row).join(by_row, "_row")
     parts = F.split("text", PATTERN, -1)
     parts = F.when(F.size("_names") > 0, F.transform(parts, lambda part: _without_mentions(part, F.col("_names")))).otherwise(parts)
     new = F.concat(F.transform(found, lambda value: _replaced(value, F.col("_surrogates"))), F.array(F.lit("")))
-    text = F.when(F.col("_surrogates").isNull(), F.col("text")).otherwise(F.array_join(F.zip_with(parts, new, lambda a, b: F.concat(a, b)), ""))
-    n = F.when(F.col("_surrogates").isNull(), 0).otherwise(F.size(found)).cast("long")
-    return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in rest.columns], n.alias("n_replaced"))
+    text = F.array_join(F.zip_with(parts, new, lambda a, b: F.concat(a, b)), "")
+    replaced = joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in rest.columns], F.size(found).cast("long").alias("n_replaced"))
+    return replaced.unionByName(rest.where(~concerned).withColumn("n_replaced", F.lit(0).cast("long")))
 
 
 def secret_key(spark: SparkSession) -> str:
