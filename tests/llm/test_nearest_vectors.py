@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 
-from vecflow.llm.nearest_vectors import embedding_neighbours, nearest_vectors
+from vecflow.llm.nearest_vectors import BITS, LEAST, SHARE, Forest, embedding_neighbours, nearest_vectors
 
 
 def exact(rows, k):
@@ -44,3 +44,22 @@ def test_ties_and_odd_rows(spark):
         near = dict(answers)
         assert all(abs(near[i] - s) < 1e-12 for i, s in got[q])
     assert nearest_vectors(frame.limit(0), frame.limit(0)).collect() == []
+    minus = spark.createDataFrame([(1, [-0.0, 0.0]), (2, [float("-inf"), 1.0]), (3, [None, float("nan")]), (4, [-1.0, -2.0]), (5, [-2.0, -1.0])], "vec_id long, embedding array<double>")
+    assert {(r.query_id, r.vec_id) for r in nearest_vectors(minus, minus).collect()} == {(4, 5), (5, 4)}
+
+
+def test_longest_prefix_is_found_in_few_looks(monkeypatch):
+    """The vectors to compare are those of a climb bit by bit, without a look at every length."""
+    rng = np.random.default_rng(3)
+    vectors, queries = np.concatenate([rng.normal(size=(900, 8)), rng.normal(1, 0.01, (300, 8)), np.ones((50, 8))]), rng.normal(0.5, 1, (20, 8))
+    forest, wanted = Forest(vectors), []
+    for query in zip(*forest.hash(queries)):
+        for rest in range(BITS + 1):
+            shares = [order[known >> rest == own >> rest] for own, (known, order) in zip(query, forest.trees)]
+            if sum(map(len, shares)) >= SHARE * len(vectors) and max(map(len, shares)) >= LEAST:
+                break
+        wanted.append(np.unique(np.concatenate(shares)).tolist())
+    looks, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda *a, **b: looks.append(1) or search(*a, **b))
+    assert [near.tolist() for near in forest.candidates(queries)] == wanted
+    assert len(looks) <= 8 * len(forest.trees)

@@ -2,8 +2,8 @@
 
 Every tree of the forest gives a vector a string of 32 bits, the sides of 32 random
 planes it lies on, and holds the strings in sorted order. A query goes down all trees to
-the longest prefix it shares with anything there, then up in all of them at once, a bit at a
-time, until enough vectors share the prefix. Only those are compared exactly.
+the longest prefix, of one length in all of them, that enough vectors share. Only those are
+compared exactly.
 
 The indexed vectors are split into blocks of a fixed number, each with a forest of its
 own, and the queries visit all blocks; a block's best few per query are all that is
@@ -52,23 +52,29 @@ class Forest:
     def candidates(self, queries: np.ndarray):
         """For each query the numbers of the vectors to compare with."""
         hashes = list(self.hash(queries))
-        ranges = np.zeros((TREES, 2, len(queries)), dtype=np.int64)
-        climbing = np.arange(len(queries))
-        for depth in range(BITS, -1, -1):
+
+        places = np.zeros((TREES, 2, len(queries)), dtype=np.int64)
+
+        def covered(depth: np.ndarray) -> np.ndarray:
+            """How many ``places`` of each tree share the first ``depth`` bits of each query."""
             rest = BITS - depth
             for t, (known, _) in enumerate(self.trees):
-                low = hashes[t][climbing] >> rest << rest
-                ranges[t, 0, climbing] = np.searchsorted(known, low)
-                ranges[t, 1, climbing] = np.searchsorted(known, low + (1 << rest))
-            covered = ranges[:, 1, climbing] - ranges[:, 0, climbing]
-            enough = (covered.sum(axis=0) >= SHARE * len(self.vectors)) & (covered.max(axis=0) >= min(LEAST, len(self.vectors)))
-            climbing = climbing[~enough]
-            if not len(climbing):
-                break
+                low = hashes[t] >> rest << rest
+                places[t] = np.searchsorted(known, [low, low + (1 << rest)])
+            return places[:, 1] - places[:, 0]
+
+        # a shorter prefix covers all that a longer one does, so the longest that covers enough is found by halving
+        depth, step = np.zeros(len(queries), dtype=np.int64), BITS
+        while step:
+            longer = np.minimum(depth + step, BITS)
+            rows = covered(longer)
+            enough = (rows.sum(axis=0) >= SHARE * len(self.vectors)) & (rows.max(axis=0) >= min(LEAST, len(self.vectors)))
+            depth, step = np.where(enough, longer, depth), step // 2
+        covered(depth)
         for q in range(len(queries)):
             found = np.zeros(len(self.vectors), dtype=bool)
             for t, (_, order) in enumerate(self.trees):
-                found[order[ranges[t, 0, q]:ranges[t, 1, q]]] = True
+                found[order[places[t, 0, q]:places[t, 1, q]]] = True
             yield np.flatnonzero(found)
 
 
